@@ -99,3 +99,28 @@ def slice_rows(df: DataFrame, order: Sequence[Column], first: int, last: int,
         return numbered.filter(F.col(position) >= first)
     return with_position(df, order, position=position) \
         .filter(F.col(position).between(first, last))
+
+
+def with_group_position(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
+                        position: str = "position", running: dict[str, Column] | None = None,
+                        n_buckets: int | None = None) -> DataFrame:
+    """Like :func:`with_position`, restarted in each group.
+
+    One distributed order over ``(groups, order)``; a group's offset is the
+    total of all earlier groups, read from a table with one row per group.
+    """
+    running = running or {}
+    groups = list(groups)
+    full = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    pos = with_position(df, full, position="_gpos", running={f"_g_{k}": v for k, v in running.items()},
+                        n_buckets=n_buckets)
+    firsts = pos.groupBy(*groups).agg(
+        F.min("_gpos").alias("_gfirst"),
+        *[F.min_by(F.col(f"_g_{k}") - v.cast("double"), F.col("_gpos")).alias(f"_gbase_{k}")
+          for k, v in running.items()])
+    out = pos.join(firsts, groups)
+    out = out.withColumn(position, F.col("_gpos") - F.col("_gfirst") + 1)
+    for k in running:
+        out = out.withColumn(k, F.col(f"_g_{k}") - F.col(f"_gbase_{k}"))
+    return out.drop("_gpos", "_gfirst", *[f"_g_{k}" for k in running],
+                    *[f"_gbase_{k}" for k in running])

@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 
 
 def duck(folder: str, sql: str):
@@ -19,7 +20,7 @@ def duck(folder: str, sql: str):
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
+    if not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") and pd.isna(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
