@@ -41,8 +41,11 @@ def _close(a, b, rel=1e-6, abs_=1e-6):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "replace") and hasattr(b, "replace") and not isinstance(a, str):
-        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    if hasattr(a, "year") and hasattr(b, "year"):
+        ta, tb = pd.Timestamp(a), pd.Timestamp(b)
+        ta = ta.tz_localize(None) if ta.tzinfo else ta
+        tb = tb.tz_localize(None) if tb.tzinfo else tb
+        return ta == tb
     return a == b
 
 
