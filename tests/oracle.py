@@ -55,7 +55,9 @@ def assert_same(spark_df, folder, sql, key=None, rel=1e-6, abs_=1e-6):
     cols = list(got.columns)
     assert cols == list(want.columns), (cols, list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
-    key = key or cols
+    if key is None:
+        key = [c for c in cols if not any(isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not
+                                          isinstance(v, (int, float)) for v in got[c].head(50))]
     got = got.sort_values(key, na_position="first", kind="stable").reset_index(drop=True)
     want = want.sort_values(key, na_position="first", kind="stable").reset_index(drop=True)
     for i in range(len(got)):
