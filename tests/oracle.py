@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,6 +21,8 @@ def duck(folder: str, sql: str):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     if not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") and pd.isna(v):
         return None
     if hasattr(v, "item"):
