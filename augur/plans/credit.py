@@ -7,6 +7,8 @@ hashed id is 0 mod 4; everything learned comes from the other rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -410,14 +412,18 @@ def credit_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     data, _ = prepared(loans(spark, folder))
     data = data.select(ID, "features", "label", "holdout").cache()
     train, hold = data.filter(~F.col("holdout")), data.filter(F.col("holdout"))
-    results = []
-    for method, params, make in _candidates():
+
+    def one(cand):
+        method, params, make = cand
         model = make(params).fit(train)
         scored = model.transform(hold).select(F.lit(method).alias("method"),
                                              F.lit(setting_text(params)).alias("setting"),
                                              F.col("label").cast("int").alias("label"), p_one().alias("score"))
-        results.append(metrics.binary_loss_at_cutoff(scored, ["method", "setting"])
-                       .select("method", "setting", "deviance", "error"))
+        return metrics.binary_loss_at_cutoff(scored, ["method", "setting"]).select("method", "setting", "deviance", "error")
+
+    # independent fits run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=7) as pool:
+        results = list(pool.map(one, list(_candidates())))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -432,12 +438,14 @@ def penalized_logistic(spark: SparkSession, folder: str) -> DataFrame:
     data = standardize_vector(data, "features", "z", ~F.col("holdout")) \
         .withColumn("fold", F.pmod(hash_u32(42, F.col(ID)), F.lit(10))).cache()
     train, hold = data.filter(~F.col("holdout")), data.filter(F.col("holdout"))
-    outs = []
-    for alpha in (1.0, 0.0):
+    def one(alpha):
         lam = cv_penalty(train, alpha)
         model = LogisticRegression(featuresCol="z", regParam=lam, elasticNetParam=alpha,
                                    standardization=False, maxIter=100).fit(train)
-        outs.append(model.transform(hold).select(F.lit(alpha).alias("alpha"), ID, p_one().alias("p_default")))
+        return model.transform(hold).select(F.lit(alpha).alias("alpha"), ID, p_one().alias("p_default"))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        outs = list(pool.map(one, (1.0, 0.0)))
     return outs[0].unionByName(outs[1])
 
 
