@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from augur.functions.hashing import hash_u32
+from augur.functions.numeric import floor_at, label_above, logistic, round_half_even
 from augur.models.common import assemble
 from augur.models.linear import linear_predictor, moments, solve_moments
 from augur.models.trees import leaf_expr, leaf_sums, read_tree, regression_prune_table
 from augur.operators import metrics
+from augur.operators.combine import bind_columns as bind_columns_op, bind_rows as bind_rows_op
 from augur.operators.ordering import with_position
 from augur.operators.prepare import orthonormal_basis
 from augur.operators.profile import box_stats as _box_stats, exact_quantiles, mean_with_error as _mean_se
@@ -542,3 +544,166 @@ def bike_demand_forecast(spark: SparkSession, folder: str, out_path: str | None
     from augur.sources.sinks import write_predictions
     write_predictions(scored, out_path or scratch_path(spark, "bike-forecast"), ID)
     return scored
+
+
+# ---------------------------------------------------------------- row shaping and simple scoring
+
+def math_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Powers, roots, logs, half-even rounding and the logistic curve of the weather columns.
+
+    ``temp_round10`` rounds temperature to tens with ties to even; the
+    logistic input is temperature standardized by its mean and sample sd over
+    all hours (two numbers from one aggregate).
+    """
+    d = distinct_hours(spark, folder)
+    stats = d.agg(F.avg("temp").alias("m"), F.stddev_samp("temp").alias("s")).first()
+    z = (F.col("temp") - F.lit(stats["m"])) / F.lit(stats["s"])
+    return d.select(
+        ID,
+        F.pow("temp", 2).alias("temp_sq"),
+        F.pow("temp", 3).alias("temp_cube"),
+        F.sqrt("humidity").alias("humidity_sqrt"),
+        F.log1p("windspeed").alias("windspeed_log1p"),
+        F.log1p(F.col("rentals").cast("double")).alias("rentals_log1p"),
+        round_half_even(F.col("temp"), -1).alias("temp_round10"),
+        logistic(z).alias("temp_logistic"))
+
+
+MATH_FEATURES_SQL = """
+WITH d AS (SELECT DISTINCT obs_id, temp, humidity, windspeed, rentals FROM bike_hours),
+s AS (SELECT avg(temp) AS m, stddev_samp(temp) AS sd FROM d)
+SELECT obs_id, pow(temp, 2) AS temp_sq, pow(temp, 3) AS temp_cube, sqrt(humidity) AS humidity_sqrt,
+       ln(1 + windspeed) AS windspeed_log1p, ln(1 + rentals::DOUBLE) AS rentals_log1p,
+       round_even(temp, -1) AS temp_round10, 1 / (1 + exp(-(temp - m) / sd)) AS temp_logistic
+FROM d, s
+"""
+
+
+def temperature_line(labelled_rows: DataFrame) -> tuple[float | None, float | None]:
+    """Intercept and slope of rentals on temperature by least squares."""
+    row = labelled_rows.agg(F.regr_intercept(F.col("rentals").cast("double"), F.col("temp")).alias("a"),
+                            F.regr_slope(F.col("rentals").cast("double"), F.col("temp")).alias("b")).first()
+    return row["a"], row["b"]
+
+
+def threshold_and_clip(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every hour with a temperature line; floor it at zero and label busy hours.
+
+    ``busy`` is 1 when the raw prediction is strictly above the mean rentals of
+    labelled hours. Hours without a temperature keep null in all three outputs.
+    """
+    d = distinct_hours(spark, folder)
+    lab = d.filter(F.col("rentals").isNotNull())
+    a, b = temperature_line(lab)
+    cutoff = lab.agg(F.avg("rentals")).first()[0]
+    pred = F.lit(a) + F.lit(b) * F.col("temp") if a is not None and b is not None else F.lit(None).cast("double")
+    return d.select(ID, pred.alias("prediction")).select(
+        ID, "prediction", floor_at(F.col("prediction"), 0.0).alias("prediction_floored"),
+        (label_above(F.col("prediction"), cutoff) if cutoff is not None else F.lit(None).cast("int")).alias("busy"))
+
+
+THRESHOLD_AND_CLIP_SQL = """
+WITH d AS (SELECT DISTINCT obs_id, temp, rentals FROM bike_hours),
+f AS (SELECT regr_intercept(rentals, temp) AS a, regr_slope(rentals, temp) AS b, avg(rentals) AS cut
+      FROM d WHERE rentals IS NOT NULL),
+p AS (SELECT obs_id, a + b * temp AS prediction, cut FROM d, f)
+SELECT obs_id, prediction, CASE WHEN prediction < 0 THEN 0.0 ELSE prediction END AS prediction_floored,
+       CASE WHEN prediction > cut THEN 1 WHEN prediction IS NOT NULL THEN 0 END::INTEGER AS busy FROM p
+"""
+
+GRID_PROBS = [i / 10 for i in range(11)]
+
+
+def expand_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """A least-squares rental model on temperature and humidity, scored on the
+    cross of the two features' decile axes (11 x 11 points).
+
+    The axes are exact interpolated deciles of labelled hours; the grid is the
+    product of two parameter-sized lists, built by exploding literal arrays.
+    """
+    lab = labelled(spark, folder)
+    fit_rows = lab.filter(F.col("temp").isNotNull() & F.col("humidity").isNotNull())
+    m = moments(fit_rows, "rentals", ["temp", "humidity"]).first().asDict()
+    beta = solve_moments(m, 3)[0] if m["n"] else [None] * 3
+    long = lab.select(ID, F.col("temp").cast("double"), F.col("humidity").cast("double")) \
+        .unpivot([ID], ["temp", "humidity"], "feature", "v")
+    q = exact_quantiles(long, ["feature"], "v", GRID_PROBS, tiebreak=[ID]).collect()
+    axis = {f: sorted((r["p"], r["quantile"]) for r in q if r["feature"] == f) for f in ("temp", "humidity")}
+
+    def points(f):
+        return F.array(*[F.struct(F.lit(p).alias("p"), F.lit(v).alias("v")) for p, v in axis[f]])
+
+    grid = spark.range(1).select(F.explode(points("temp")).alias("t")) \
+        .select("t", F.explode(points("humidity")).alias("h")) \
+        .select(F.col("t.p").alias("temp_p"), F.col("h.p").alias("humidity_p"),
+                F.col("t.v").alias("temp"), F.col("h.v").alias("humidity"))
+    if beta[0] is None:
+        return grid.withColumn("predicted", F.lit(None).cast("double"))
+    return grid.withColumn("predicted", linear_predictor(beta, ["temp", "humidity"]))
+
+
+EXPAND_GRID_SQL = """
+WITH d AS (SELECT DISTINCT obs_id, temp::DOUBLE AS t, humidity::DOUBLE AS h, rentals::DOUBLE AS y
+           FROM bike_hours WHERE rentals IS NOT NULL),
+f AS (SELECT covar_pop(t, t) AS c11, covar_pop(h, h) AS c22, covar_pop(t, h) AS c12,
+             covar_pop(t, y) AS c1y, covar_pop(h, y) AS c2y, avg(t) AS mt, avg(h) AS mh, avg(y) AS my
+      FROM d WHERE t IS NOT NULL AND h IS NOT NULL),
+b AS (SELECT (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) AS b1,
+             (c11 * c2y - c12 * c1y) / (c11 * c22 - c12 * c12) AS b2, mt, mh, my FROM f),
+q AS (SELECT quantile_cont(t, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS qt,
+             quantile_cont(h, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS qh FROM d),
+ta AS (SELECT (i - 1) / 10 AS p, qt[i] AS v FROM q, range(1, 12) r(i)),
+ha AS (SELECT (i - 1) / 10 AS p, qh[i] AS v FROM q, range(1, 12) r(i))
+SELECT ta.p AS temp_p, ha.p AS humidity_p, ta.v AS temp, ha.v AS humidity,
+       my + b1 * (ta.v - mt) + b2 * (ha.v - mh) AS predicted
+FROM ta, ha, b
+"""
+
+
+def bind_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled hours and hours to score stacked into one table, tagged by part.
+
+    The hours to score arrive without their (empty) label columns, as a
+    separate scoring file would; the stacked table gives them null labels and
+    ``part`` splits it back into ``train`` and ``score`` exactly.
+    """
+    d = distinct_hours(spark, folder)
+    train = d.filter(F.col("rentals").isNotNull())
+    score = d.filter(F.col("rentals").isNull()).drop("rentals", "casual")
+    return bind_rows_op([train, score], ["train", "score"]) \
+        .select(ID, "station_id", "obs_hour", "casual", "rentals", "part")
+
+
+BIND_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT obs_id, station_id, obs_hour, casual, rentals FROM bike_hours)
+SELECT obs_id, station_id, obs_hour, CASE WHEN rentals IS NOT NULL THEN casual END AS casual, rentals,
+       CASE WHEN rentals IS NULL THEN 'score' ELSE 'train' END AS part FROM d
+"""
+
+
+def bind_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Attach temperature-line predictions to labelled hours by id.
+
+    Predictions exist for every hour with a temperature; the labelled hours
+    are the rows. ``side`` reports ids on one side only: labelled hours
+    without a prediction (``rows_only``) and predicted hours that are not
+    labelled (``attached_only``).
+    """
+    d = distinct_hours(spark, folder)
+    rows = d.filter(F.col("rentals").isNotNull()).select(ID, "station_id", "obs_hour", "rentals")
+    a, b = temperature_line(d.filter(F.col("rentals").isNotNull()))
+    pred = d.filter(F.col("temp").isNotNull()).select(
+        ID, (F.lit(a) + F.lit(b) * F.col("temp")).cast("double").alias("prediction"))
+    return bind_columns_op(rows, pred, ID)
+
+
+BIND_COLUMNS_SQL = """
+WITH d AS (SELECT DISTINCT obs_id, station_id, obs_hour, temp, rentals FROM bike_hours),
+r AS (SELECT obs_id, station_id, obs_hour, rentals FROM d WHERE rentals IS NOT NULL),
+f AS (SELECT regr_intercept(rentals, temp) AS a, regr_slope(rentals, temp) AS b FROM d WHERE rentals IS NOT NULL),
+p AS (SELECT obs_id, a + b * temp AS prediction FROM d, f WHERE temp IS NOT NULL)
+SELECT coalesce(r.obs_id, p.obs_id) AS obs_id, r.station_id, r.obs_hour, r.rentals, p.prediction,
+       CASE WHEN r.obs_id IS NOT NULL AND p.obs_id IS NOT NULL THEN 'both'
+            WHEN r.obs_id IS NOT NULL THEN 'rows_only' ELSE 'attached_only' END AS side
+FROM r FULL OUTER JOIN p ON r.obs_id = p.obs_id
+"""

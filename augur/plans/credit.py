@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from augur.functions.hashing import hash_u32
 from augur.models.common import assemble, p_one, setting_text
 from augur.operators import metrics
+from augur.operators.combine import complement_rows as complement_rows_op
 from augur.operators.ordering import with_position
 from augur.operators.profile import (column_summary as _column_summary, correlation_matrix as _corr,
                                      equal_width_histogram, exact_quantiles, to_long)
@@ -261,6 +262,25 @@ WITH o AS (SELECT applicant_id, row_number() OVER (ORDER BY ('0x' || substr(md5(
 SELECT applicant_id, CASE WHEN pos <= floor(0.75 * n) THEN 'train' ELSE 'test' END AS side FROM o
 """
 
+def complement_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every applicant row, flagged by whether it is in the drawn test index set.
+
+    The index set is the exact-size hashed test draw of ``split_holdout``,
+    kept as a table of ids; the rows in it come from a semi join and the rest
+    from an anti join, so repeated applicant rows keep their multiplicity.
+    """
+    index = split_holdout(spark, folder).filter(F.col("side") == "test").select(ID)
+    return complement_rows_op(loans(spark, folder).select(ID, LABEL, "age"), index, ID)
+
+
+COMPLEMENT_ROWS_SQL = """
+WITH o AS (SELECT applicant_id, row_number() OVER (ORDER BY ('0x' || substr(md5('42:' || applicant_id), 1, 8))::UBIGINT, applicant_id) AS pos,
+                  count(*) OVER () AS n FROM loan_applicants),
+idx AS (SELECT DISTINCT applicant_id FROM o WHERE pos > floor(0.75 * n))
+SELECT applicant_id, serious_dlqin2yrs, age, applicant_id IN (SELECT applicant_id FROM idx) AS inside FROM loan_applicants
+"""
+
+
 # ---------------------------------------------------------------- scored tables
 
 def scored_long(df: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Scans of raw files: rating-log lines, line-aligned feature and label files,
-and big-endian image and label record shards.
+"""Scans of raw files: delimited exports with a header, rating-log lines,
+line-aligned feature and label files, and big-endian image and label record
+shards.
 
 Line numbers are assigned at ingest: each file is streamed in one task (its
 lines counted in order), and per-file counts -- one row per file -- give the
@@ -193,3 +194,35 @@ def rejected_shards(spark: SparkSession, folder: str) -> DataFrame:
     return img.select("shard", F.col("count").alias("images")).join(
         lab.select("shard", F.col("count").alias("labels")), "shard", "full").filter(
         F.col("images").isNull() | F.col("labels").isNull() | (F.col("images") != F.col("labels")))
+
+
+def scan_csv(spark: SparkSession, pattern: str, schema: str | T.StructType | None = None, sep: str = ",",
+             null_values=("", "NA")) -> DataFrame:
+    """A delimited export with a header line, typed by ``schema`` or by inference.
+
+    Spark's CSV reader takes one null spelling; here every spelling in
+    ``null_values`` becomes null. With a schema, columns are read as text,
+    the null spellings removed, then cast with ``try_cast`` so a malformed
+    value is null rather than a failed job; header names are matched to the
+    schema by name. Without a schema, Spark infers the types (one extra pass).
+    Files are split by byte ranges, so a large file is read by many tasks.
+    """
+    reader = spark.read.option("header", "true").option("sep", sep)
+    if schema is None:
+        df = reader.option("inferSchema", "true").option("nullValue", null_values[0] if null_values else "").csv(pattern)
+        rest = [v for v in null_values[1:]]
+        if not rest:
+            return df
+        return df.select(*[F.when(~F.col(c).cast("string").isin(*rest), F.col(c)).alias(c) if t == "string"
+                           else F.col(c) for c, t in df.dtypes])
+    struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    raw = reader.option("inferSchema", "false").csv(pattern)
+    missing = [f.name for f in struct.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"columns not in the file header: {missing}")
+    cols = []
+    for f in struct.fields:
+        text = F.col(f.name)
+        kept = F.when(~text.isin(*null_values), text) if null_values else text
+        cols.append((kept if isinstance(f.dataType, T.StringType) else kept.try_cast(f.dataType)).alias(f.name))
+    return raw.select(*cols)
