@@ -18,14 +18,14 @@ def customer_value(orders: DataFrame) -> DataFrame:
 
 
 def knn_cv_curve(rows: DataFrame, id_col: str, features, label: str, k_max: int,
-                 fold_col: str = "fold") -> DataFrame:
+                 fold_col: str = "fold", method: str = "auto") -> DataFrame:
     """``(k, n, rmse)`` of k-nearest-neighbour means predicted across folds.
 
     One neighbour search at the largest k, restricted to other folds, gives
     every smaller k by a running mean over rank.
     """
     nb = knn_join(rows, rows, k_max, query_id=id_col, cand_id=id_col, features=features,
-                  carry=[label], exclude=fold_col)
+                  carry=[label], exclude=fold_col, method=method)
     pred = running_neighbour_mean(nb, id_col, label)
     scored = pred.join(rows.select(id_col, F.col(label).alias("_actual")), id_col)
     return scored.groupBy(F.col("k").cast("int").alias("k")).agg(
@@ -34,15 +34,17 @@ def knn_cv_curve(rows: DataFrame, id_col: str, features, label: str, k_max: int,
 
 
 def spend_knn_cv_curve(spark: SparkSession, folder: str, k_max: int = 25,
-                       n_folds: int = 5, seed: int = 42) -> DataFrame:
+                       n_folds: int = 5, seed: int = 42, method: str = "auto") -> DataFrame:
     """How many neighbours best predict a customer's spend from order count.
 
     Five hashed folds; each customer is predicted by the mean spend of its k
     nearest customers (by order count, ties to the lower key) in other folds.
+    Beyond the broadcast budget the search is the sorted band join, so the
+    job grows as ``n log n`` in the number of customers.
     """
     cv = customer_value(load(spark, folder, "orders")) \
         .withColumn("fold", F.pmod(hash_u32(seed, F.col("o_custkey")), F.lit(n_folds)))
-    return knn_cv_curve(cv, "o_custkey", ["n_orders"], "spend", k_max)
+    return knn_cv_curve(cv, "o_custkey", ["n_orders"], "spend", k_max, method=method)
 
 
 SPEND_KNN_CV_CURVE_SQL = """
