@@ -62,3 +62,59 @@ def test_sorted_with_separate_sides_and_continuous_values(spark):
 
 def test_spend_curve_through_sorted_search(spark, small):
     assert_same(spend_knn_cv_curve(spark, small, method="sorted"), small, SPEND_KNN_CV_CURVE_SQL)
+
+
+def _points(seed, n, hot_share=0.0, outliers=0):
+    rng = np.random.default_rng(seed)
+    pdf = pd.DataFrame({"id": rng.permutation(n * 3)[:n].astype("int64"),
+                        "a": rng.normal(size=n).round(1), "b": rng.normal(size=n).round(1),
+                        "fold": rng.integers(0, 4, n), "rep": rng.integers(1, 3, n), "y": rng.normal(size=n)})
+    hot = rng.random(n) < hot_share
+    pdf.loc[hot, ["a", "b"]] = [-120.5, 90.0]
+    if outliers:
+        pdf.loc[pdf.index[:outliers], ["a", "b"]] = [[40.0 + i, -30.0] for i in range(outliers)]
+    pdf.loc[pdf.index[-2], "a"] = np.nan
+    return pdf
+
+
+def _grid_lists(df):
+    return sorted((r.id, getattr(r, "rep", None) or 0, r.rank, r.neighbour_id, round(r.distance, 9), r.y)
+                  for r in df.collect())
+
+
+@pytest.mark.parametrize("side", [None, 0.05, 3.0])
+def test_grid_matches_brute_force(spark, side):
+    from augur.operators.grid_neighbors import knn_join_grid
+    pdf = _points(4, 300, hot_share=0.33, outliers=3)
+    df = spark.createDataFrame(pdf).withColumn("a", F.when(~F.isnan("a"), F.col("a")))
+    want = knn_join(df, df, 6, query_id="id", cand_id="id", features=["a", "b"], carry=["y"],
+                    match="rep", exclude="fold", method="broadcast")
+    got = knn_join_grid(df, df, 6, query_id="id", cand_id="id", features=["a", "b"], carry=["y"],
+                        match="rep", exclude="fold", side=side, salt=4)
+    assert _grid_lists(got) == _grid_lists(want.filter(F.col("distance").isNotNull() & ~F.isnan("distance")))
+
+
+def test_grid_with_separate_sides(spark):
+    from augur.operators.grid_neighbors import knn_join_grid
+    rng = np.random.default_rng(5)
+    cand = spark.createDataFrame(pd.DataFrame({"id": np.arange(400, dtype="int64"), "a": rng.uniform(0, 10, 400),
+                                               "b": rng.uniform(0, 1, 400), "y": rng.normal(size=400)}))
+    qry = spark.createDataFrame(pd.DataFrame({"id": np.arange(900, 960, dtype="int64"),
+                                              "a": rng.uniform(-5, 15, 60), "b": rng.uniform(-1, 2, 60)}))
+    want = knn_join(qry, cand, 9, query_id="id", cand_id="id", features=["a", "b"], carry=["y"], method="broadcast")
+    got = knn_join_grid(qry, cand, 9, query_id="id", cand_id="id", features=["a", "b"], carry=["y"])
+    assert _grid_lists(got) == _grid_lists(want)
+
+
+def test_grid_on_incident_positions(spark, small):
+    from augur.operators.grid_neighbors import knn_join_grid
+    from augur.tables import load
+    rows = load(spark, small, "incidents").dropDuplicates(["incident_id"]) \
+        .select(F.col("incident_id").alias("id"), "x", "y", F.col("district").alias("y_carry")) \
+        .withColumn("fold", F.pmod(F.col("id"), F.lit(3)))
+    want = knn_join(rows, rows, 10, query_id="id", cand_id="id", features=["x", "y"], carry=["y_carry"],
+                    exclude="fold", method="broadcast")
+    got = knn_join_grid(rows, rows, 10, query_id="id", cand_id="id", features=["x", "y"], carry=["y_carry"],
+                        exclude="fold")
+    key = ["id", "rank", "neighbour_id", "distance", "y_carry"]
+    assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
