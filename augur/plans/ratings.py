@@ -232,7 +232,9 @@ def user_cf_binary(spark: SparkSession, folder: str, nn: int = 50, n: int = 10)
     votes = nb.join(lk.withColumnRenamed("user_id", "neighbour_id"), "neighbour_id") \
         .groupBy("user_id", "movie_id").agg(F.sum("sim").alias("score"))
     votes = votes.join(lk, ["user_id", "movie_id"], "left_anti").filter(F.col("score") > 0)
-    return rec.rank_within_user(votes, "score", n).select("user_id", "rank", "movie_id", "score")
+    # A score is a sum of fractions; equal sums may differ in the last bit
+    # with the order of addition, so ranks compare scores to 12 decimals.
+    return rec.rank_within_user(votes, "score", n, tie_digits=12).select("user_id", "rank", "movie_id", "score")
 
 
 USER_CF_BINARY_SQL = "WITH " + _CURRENT_SQL + """,
@@ -243,7 +245,7 @@ s AS (SELECT u, v, inter / (cu.n + cv.n - inter) AS sim FROM i JOIN c cu ON cu.u
 nb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY u ORDER BY sim DESC, v) AS rk FROM s WHERE sim > 0) WHERE rk <= 50),
 sc AS (SELECT nb.u AS user_id, l.movie_id, sum(sim) AS score FROM nb JOIN l ON l.user_id = nb.v GROUP BY 1, 2),
 f AS (SELECT * FROM sc WHERE score > 0 AND NOT EXISTS (SELECT 1 FROM l WHERE l.user_id = sc.user_id AND l.movie_id = sc.movie_id)),
-r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM f)
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id) AS rank FROM f)
 SELECT user_id, rank::INTEGER AS rank, movie_id, score FROM r WHERE rank <= 10
 """
 
