@@ -49,11 +49,11 @@ def bind_rows(parts: Sequence[DataFrame], part_names: Sequence[str], part: str =
 def complement_rows(rows: DataFrame, index: DataFrame, key: str, inside: str = "inside") -> DataFrame:
     """All rows of ``rows``, flagged by whether their key is in the ``index`` set.
 
-    The two halves are a left semi join and a left anti join against the
-    distinct index keys, so repeated keys in the index never multiply rows and
-    repeated rows in ``rows`` are kept as they are.
+    The rows in the set and the rest (a semi and an anti join) come from one
+    left join against the distinct index keys, so the index is computed once,
+    repeated keys in the index never multiply rows, and repeated rows in
+    ``rows`` are kept as they are. A null key is never in the set.
     """
-    keys = index.select(key).dropDuplicates()
-    ins = rows.join(keys, key, "left_semi").withColumn(inside, F.lit(True))
-    outs = rows.join(keys, key, "left_anti").withColumn(inside, F.lit(False))
-    return ins.unionByName(outs)
+    keys = index.select(F.col(key).alias("_index_key")).dropDuplicates().withColumn("_in_index", F.lit(True))
+    j = rows.join(keys, rows[key] == keys["_index_key"], "left")
+    return j.select(*[rows[c] for c in rows.columns], F.coalesce(F.col("_in_index"), F.lit(False)).alias(inside))

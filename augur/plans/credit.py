@@ -266,8 +266,8 @@ def complement_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant row, flagged by whether it is in the drawn test index set.
 
     The index set is the exact-size hashed test draw of ``split_holdout``,
-    kept as a table of ids; the rows in it come from a semi join and the rest
-    from an anti join, so repeated applicant rows keep their multiplicity.
+    kept as a table of ids and matched by one left join on the distinct ids,
+    so repeated applicant rows keep their multiplicity.
     """
     index = split_holdout(spark, folder).filter(F.col("side") == "test").select(ID)
     return complement_rows_op(loans(spark, folder).select(ID, LABEL, "age"), index, ID)
