@@ -230,13 +230,18 @@ SELECT prospect_id, avg(spending) AS prediction, any_value(actual) AS spending F
 """
 
 
-def repeated_cv(spark: SparkSession, folder: str, repeats: int = 10, k_max: int = 20) -> DataFrame:
-    """Five-fold kNN CV of spending on freq repeated over ten fold draws; RMSE per k."""
+def repeated_cv(spark: SparkSession, folder: str, repeats: int = 10, k_max: int = 20,
+                method: str = "auto") -> DataFrame:
+    """Five-fold kNN CV of spending on freq repeated over ten fold draws; RMSE per k.
+
+    ``method`` picks the neighbour search (see ``knn_join``); every method
+    gives the same lists.
+    """
     b = buyers(prospects(spark, folder)).select(ID, F.col("freq").cast("double").alias("freq"), "spending")
     rows = b.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("rep")) \
         .withColumn("fold", F.pmod(hash_u32(F.col("rep"), F.col(ID)), F.lit(5)))
     nb = knn_join(rows, rows, k_max, query_id=ID, cand_id=ID, features=["freq"], carry=["spending"],
-                  match="rep", exclude="fold")
+                  match="rep", exclude="fold", method=method)
     pred = running_neighbour_mean(nb, ID, "spending", keys=["rep"])
     err = pred.join(b.select(ID, F.col("spending").alias("_y")), ID) \
         .groupBy("rep", "k").agg(F.avg((F.col("_y") - F.col("prediction")) ** 2).alias("mse"))

@@ -118,3 +118,13 @@ def test_grid_on_incident_positions(spark, small):
                         exclude="fold")
     key = ["id", "rank", "neighbour_id", "distance", "y_carry"]
     assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
+
+
+def test_repeated_cv_through_sorted_search(spark, small):
+    from augur.plans.prospects import REPEATED_CV_SQL, repeated_cv
+    assert_same(repeated_cv(spark, small, method="sorted"), small, REPEATED_CV_SQL)
+
+
+def test_incident_curve_through_grid_search(spark, small):
+    from augur.plans.incidents import INCIDENT_KNN_HOLDOUT_CURVE_SQL, incident_knn_holdout_curve
+    assert_same(incident_knn_holdout_curve(spark, small, method="grid"), small, INCIDENT_KNN_HOLDOUT_CURVE_SQL)
