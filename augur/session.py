@@ -8,10 +8,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "augur") -> SparkSession:
-    """A session with the settings every job here assumes (UTC, AQE, Arrow)."""
+                  app_name: str = "augur", driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings every job here assumes (UTC, AQE, Arrow).
+
+    In local mode the one JVM is driver and executor at once, so its heap is
+    set here (``driver_memory``, 8g unless given); on a cluster, executor and
+    driver memory come from the cluster's own settings and are left alone.
+    """
+    builder = SparkSession.builder.master(master)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory or "8g")
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
