@@ -21,6 +21,8 @@ from augur.operators.combine import complement_rows as complement_rows_op
 from augur.operators.ordering import with_position
 from augur.operators.profile import (column_summary as _column_summary, correlation_matrix as _corr,
                                      equal_width_histogram, exact_quantiles, to_long)
+from augur.session import scratch_path
+from augur.sources.sinks import write_side_table
 from augur.tables import load
 
 ID = "applicant_id"
@@ -84,9 +86,16 @@ def drop_incomplete(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, report
 
 
-def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Applicants with every column present, all columns unchanged."""
-    return drop_incomplete(loans(spark, folder))[0]
+def complete_cases(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """Applicants with every column present, all columns unchanged.
+
+    The count of rows read and dropped is written as a one-row report to
+    ``<report_path>/dropped_rows`` (a new folder under the shared checkpoint
+    folder when not given).
+    """
+    kept, report = drop_incomplete(loans(spark, folder))
+    write_side_table(report, report_path or scratch_path(spark, "complete-cases"), "dropped_rows")
+    return kept
 
 
 COMPLETE_CASES_SQL = """

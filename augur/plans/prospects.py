@@ -22,7 +22,8 @@ from augur.models.common import assemble, p_one
 from augur.operators import metrics
 from augur.operators.neighbors import knn_join, running_neighbour_mean
 from augur.operators.ordering import with_position
-from augur.session import scratch_path
+from augur.session import reliable_checkpoint, scratch_path
+from augur.sources.sinks import write_side_table
 from augur.tables import load
 
 ID = "prospect_id"
@@ -428,15 +429,26 @@ def validation_deviance(models: dict, val: DataFrame) -> DataFrame:
     return out
 
 
-def mailing_targeting(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on 't', choose by validation deviance, and mail test prospects with positive expected profit."""
+def mailing_targeting(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Fit on 't', choose by validation deviance, and mail test prospects with positive expected profit.
+
+    Under ``out_path`` (a new folder under the shared checkpoint folder when
+    not given) the validation deviance of every fitted model is written to
+    ``validation_deviance`` and the prospects to mail, with their scores, to
+    ``mailing_list``.
+    """
     _, train, val, test = split_frames(spark, folder)
     fitted = {n: est.fit(train) for n, est in _purchase_models().items()}
-    dev = validation_deviance(fitted, val).orderBy("deviance", "model").first()
-    best = dev["model"]
+    base = out_path or scratch_path(spark, "mailing")
+    dev = reliable_checkpoint(validation_deviance(fitted, val))  # one row per model
+    write_side_table(dev, base, "validation_deviance")
+    best = dev.orderBy("deviance", "model").first()["model"]
     s = fitted[best].transform(test).select(ID, p_one().alias("score"))
-    return s.select(ID, "score", (F.col("score") * BENEFIT - COST * (1 - F.col("score")) > 0).alias("mailed"),
-                    F.lit(best).alias("model"))
+    out = reliable_checkpoint(s.select(
+        ID, "score", (F.col("score") * BENEFIT - COST * (1 - F.col("score")) > 0).alias("mailed"),
+        F.lit(best).alias("model")))
+    write_side_table(out.filter("mailed").select(ID, "score"), base, "mailing_list")
+    return out
 
 
 def catalog_two_stage_value(spark: SparkSession, folder: str, rate: float = 0.107) -> DataFrame:
@@ -548,7 +560,8 @@ def regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "fold int, rmse double")
 
 
-def feature_elimination(spark: SparkSession, folder: str, sizes=(1, 2, 4, 8)) -> DataFrame:
+def feature_elimination(spark: SparkSession, folder: str, sizes=(1, 2, 4, 8),
+                        report_path: str | None = None) -> DataFrame:
     """Recursive feature elimination for spending: rank in each fold, refit on the top s."""
     data = with_features(buyers(prospects(spark, folder))) \
         .withColumn("fold", F.pmod(hash_u32(42, F.col(ID)), F.lit(5)).cast("int")).cache()
@@ -572,6 +585,9 @@ def feature_elimination(spark: SparkSession, folder: str, sizes=(1, 2, 4, 8)) ->
         per.setdefault(s, []).append(r)
     stats = [(s, float(np.mean(v)), float(np.std(v, ddof=1))) for s, v in sorted(per.items())]
     chosen = min(stats, key=lambda t: (t[1], t[0]))[0]
+    ranking = [(i + 1, f, v) for i, (f, v) in enumerate(final_feature_ranking(importances))]
+    write_side_table(spark.createDataFrame(ranking, "rank int, feature string, mean_importance double"),
+                     report_path or scratch_path(spark, "feature-elimination"), "feature_ranking")
     return spark.createDataFrame([(s, m, sd, s == chosen) for s, m, sd in stats],
                                  "size int, mean_rmse double, sd_rmse double, chosen boolean")
 
