@@ -512,7 +512,7 @@ def forecast_frame(spark: SparkSession, folder: str) -> DataFrame:
     d = distinct_hours(spark, folder)
     lab = d.filter(F.col("rentals").isNotNull())
     unl = d.filter(F.col("rentals").isNull()).drop("rentals", "casual")
-    both = lab.unionByName(unl, allowMissingColumns=True)
+    both = bind_rows_op([lab, unl], ["train", "score"]).drop("part")
     c = calendar()
     for k in ("hour", "dow", "month", "year"):
         both = both.withColumn(k, c[k])
