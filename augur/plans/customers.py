@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from augur.functions.hashing import hash_u32
-from augur.operators.neighbors import knn_join, running_neighbour_mean
+from augur.operators.neighbors import knn_cv_errors
 from augur.tables import load
 
 
-#: Exact decimal type of label sums in the cross-validation curve.
-EXACT = "decimal(38,6)"
-
-
 def customer_value(orders: DataFrame) -> DataFrame:
     """One row per customer (non-null ``o_custkey``): number of orders and total spend."""
     return orders.filter(F.col("o_custkey").isNotNull()).groupBy("o_custkey").agg(
@@ -25,34 +21,12 @@ def knn_cv_curve(rows: DataFrame, id_col: str, features, label: str, k_max: int,
                  fold_col: str = "fold", method: str = "auto") -> DataFrame:
     """``(k, n, rmse)`` of k-nearest-neighbour means predicted across folds.
 
-    A row's neighbours (the k nearest rows of other folds) depend only on its
-    fold and feature values, so the search runs once per distinct query
-    point ``(fold, features)``, not once per row: rows sharing a point are
-    summed into ``(n, sum y, sum y^2)`` and the squared error of a prediction
-    p over them is ``sum y^2 - 2 p sum y + n p^2``. One search at the largest
-    k gives every smaller k by a running mean over rank. With few distinct
-    points (counts, codes) the search is tiny whatever the number of rows;
-    with continuous features it is one point per row, as before.
+    The errors come from :func:`knn_cv_errors`, which searches once per
+    distinct ``(fold, features)`` point: with few distinct points (counts,
+    codes) the search is tiny whatever the number of rows.
     """
-    feats = list(features)
-    # Sums are decimal, so totals are exact and do not depend on how rows
-    # are partitioned (labels are taken to six decimal places).
-    y = F.col(label).cast(EXACT)
-    key = F.concat_ws("|", F.col(fold_col).cast("string"), *[F.col(f).cast("double").cast("string") for f in feats])
-    keyed = rows.withColumn("_pt", key)
-    points = keyed.groupBy("_pt", fold_col, *feats).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(y).alias("_ny"),
-        F.sum(y).cast(EXACT).alias("_sy"), F.sum(y * y).cast(EXACT).alias("_syy"))
-    nb = knn_join(points, keyed, k_max, query_id="_pt", cand_id=id_col, features=feats,
-                  carry=[label], exclude=fold_col, method=method)
-    pred = running_neighbour_mean(nb, "_pt", label)
-    p = F.col("prediction").cast("double")
-    scored = pred.join(points.select("_pt", "_n", "_ny", "_sy", "_syy"), "_pt")
-    # Rows without a label are counted as predicted but add no error.
-    sse = F.col("_syy").cast("double") - 2 * p * F.col("_sy").cast("double") + F.col("_ny") * p * p
-    return scored.groupBy(F.col("k").cast("int").alias("k")).agg(
-        F.sum("_n").alias("n"), F.sum("_ny").alias("_ny"), F.sum(sse.cast(EXACT)).alias("_sse")) \
-        .select("k", "n", F.sqrt(F.greatest(F.col("_sse").cast("double"), F.lit(0.0)) / F.col("_ny")).alias("rmse"))
+    err = knn_cv_errors(rows, id_col, features, label, k_max, fold_col=fold_col, method=method)
+    return err.select("k", "n", F.sqrt(F.col("sse") / F.col("n_labelled")).alias("rmse"))
 
 
 def spend_knn_cv_curve(spark: SparkSession, folder: str, k_max: int = 25,

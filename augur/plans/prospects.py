@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from augur.functions.hashing import hash_u32, hash_u60
 from augur.models.common import assemble, p_one
 from augur.operators import metrics
-from augur.operators.neighbors import knn_join, running_neighbour_mean
+from augur.operators.neighbors import knn_cv_errors, knn_join, running_neighbour_mean
 from augur.operators.ordering import with_position
 from augur.session import reliable_checkpoint, scratch_path
 from augur.sources.sinks import write_side_table
@@ -241,12 +241,9 @@ def repeated_cv(spark: SparkSession, folder: str, repeats: int = 10, k_max: int
     b = buyers(prospects(spark, folder)).select(ID, F.col("freq").cast("double").alias("freq"), "spending")
     rows = b.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("rep")) \
         .withColumn("fold", F.pmod(hash_u32(F.col("rep"), F.col(ID)), F.lit(5)))
-    nb = knn_join(rows, rows, k_max, query_id=ID, cand_id=ID, features=["freq"], carry=["spending"],
-                  match="rep", exclude="fold", method=method)
-    pred = running_neighbour_mean(nb, ID, "spending", keys=["rep"])
-    err = pred.join(b.select(ID, F.col("spending").alias("_y")), ID) \
-        .groupBy("rep", "k").agg(F.avg((F.col("_y") - F.col("prediction")) ** 2).alias("mse"))
-    return err.groupBy(F.col("k").cast("int").alias("k")).agg(F.sqrt(F.avg("mse")).alias("rmse"))
+    err = knn_cv_errors(rows, ID, ["freq"], "spending", k_max, fold_col="fold", match="rep", method=method)
+    mse = err.select("rep", "k", (F.col("sse") / F.col("n_labelled")).alias("mse"))
+    return mse.groupBy(F.col("k").cast("int").alias("k")).agg(F.sqrt(F.avg("mse")).alias("rmse"))
 
 
 REPEATED_CV_SQL = """
