@@ -151,6 +151,17 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _corr(loans(spark, folder), NUMERIC)
 
 
+def _corr_pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    r = f"corr({a}::DOUBLE, {b}::DOUBLE)"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {both}) AS n, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) < 2 OR isnan({r}) THEN NULL ELSE {r} END AS r "
+            f"FROM loan_applicants")
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(_corr_pair_sql(a, b) for a in NUMERIC for b in NUMERIC)
+
+
 def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Applicants by monthly income, highest first, missing last, with position."""
     df = loans(spark, folder).select(ID, "monthly_income")
