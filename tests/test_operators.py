@@ -146,3 +146,23 @@ def test_knn_self_join_block_path_excludes_fold(spark):
     for _, r in pdf.iterrows():
         c = pdf[pdf.fold != r.fold].assign(d=lambda t: (t.x - r.x).abs()).sort_values(["d", "id"])
         assert nb[nb.id == r.id].sort_values("rank")["neighbour_id"].tolist() == c["id"].tolist()[:4]
+
+
+def test_prefix_votes_match_brute_force(spark):
+    from collections import Counter
+
+    from augur.operators.votes import prefix_votes
+    rng = np.random.default_rng(11)
+    rows = []
+    for q in range(40):
+        for r in range(1, int(rng.integers(1, 12)) + 1):
+            c = ["b", "a", "c", None][int(rng.integers(0, 4))]
+            rows.append((q, r, c))
+    df = spark.createDataFrame(rows, "q long, rank int, cat string")
+    got = {(r.q, r.k): (r.predicted, r.share) for r in prefix_votes(df, ["q"], "cat", positive="a").collect()}
+    for q in range(40):
+        lst = [c for qq, _, c in sorted(x for x in rows if x[0] == q)]
+        for k in range(1, len(lst) + 1):
+            cnt = Counter(c for c in lst[:k] if c is not None)
+            want = min(cnt, key=lambda c: (-cnt[c], c)) if cnt else None
+            assert got[(q, k)] == (want, cnt.get("a", 0) / k)
