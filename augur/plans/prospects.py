@@ -435,7 +435,11 @@ def mailing_targeting(spark: SparkSession, folder: str, out_path: str | None = N
     ``mailing_list``.
     """
     _, train, val, test = split_frames(spark, folder)
-    fitted = {n: est.fit(train) for n, est in _purchase_models().items()}
+    from concurrent.futures import ThreadPoolExecutor
+    models = _purchase_models()
+    # independent fits run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        fitted = dict(zip(models, pool.map(lambda est: est.fit(train), models.values())))
     base = out_path or scratch_path(spark, "mailing")
     dev = reliable_checkpoint(validation_deviance(fitted, val))  # one row per model
     write_side_table(dev, base, "validation_deviance")
