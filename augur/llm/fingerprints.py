@@ -16,11 +16,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from augur.llm.words import hash_words, mixed
 from augur.tables import load
 
 #: Samples in a fingerprint, 16 bits each.
@@ -31,19 +31,6 @@ _ROWS = 4096
 _BLOCK = 4096
 
 
-class _WordHashes(dict):
-    """64-bit hash of a word, remembered while few are held."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-_hashes = _WordHashes()
-
-
 @cache
 def _randoms() -> tuple[np.ndarray, ...]:
     """Two tables each of exponentials (twice) and of uniforms.
@@ -59,10 +46,8 @@ def _randoms() -> tuple[np.ndarray, ...]:
 
 def _pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed pairs of neighbouring words, the ends of the text counting as words, and their counts."""
-    words = np.fromiter(map(_hashes.__getitem__, ("", *text.split(), "")), np.uint64)
-    pairs = words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
-    pairs ^= pairs >> np.uint64(29)
-    return np.unique(pairs * np.uint64(0xBF58476D1CE4E5B9), return_counts=True)
+    words = hash_words(("", *text.split(), ""))
+    return np.unique(mixed(words[:-1] * np.uint64(3) + words[1:]), return_counts=True)
 
 
 def samples(text: str | None) -> np.ndarray:

@@ -73,23 +73,16 @@ def _time(share: Column, rise: Column) -> Column:
     return F.when((share >= 1) | (rise == 0), share).otherwise(2 * share / ((1 - rise) + slope))
 
 
-def mix(docs: DataFrame, weights: Sequence[Weight] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-        slices: int = 1024, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size") -> DataFrame:
-    """Give every document its training positions, in training order.
+#: Columns that the mix adds to the documents.
+ADDED = ("source_size", "target", "taken", "passes")
 
-    Adds ``source_size``, ``target`` (its source's), ``taken`` (words of the
-    document in the mix, repeats counted) and ``passes``: for each time that it
-    is taken its ``words`` and ``position`` from 0 to 1. Only the last document
-    of a source can be taken in part, so each source meets its target to a word.
 
-    A null source is one of its own, the last; a null size counts as 0. Repeated
-    rows are documents of their own. Columns with the names of the added ones are
-    replaced. No rows give no rows.
-    """
-    added = ("source_size", "target", "taken", "passes")
+def _placed(docs: DataFrame, weights: Sequence[Weight] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+            slices: int = 1024, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size") -> DataFrame:
+    """``docs`` with the columns of the mix, ``_order`` within their source and ``_first`` position."""
     size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
     order = F.xxhash64(F.col(id_col), F.lit("training order"))
-    keyed = docs.drop(*added).withColumns({"_source": F.struct(F.col(source_col).alias("source")), "_size": size,
+    keyed = docs.drop(*ADDED).withColumns({"_source": F.struct(F.col(source_col).alias("source")), "_size": size,
                                            "_order": order}) \
         .withColumn("_slice", F.pmod(F.shiftrightunsigned("_order", 40), F.lit(slices)))
     # A table of sources times slices, however many documents there are.
@@ -116,10 +109,43 @@ def mix(docs: DataFrame, weights: Sequence[Weight] = WEIGHTS, share: float = 1.5
     placed = placed.withColumns({"passes": F.when(F.col("target") > 0, F.filter(every, lambda x: x["words"] > 0))
                                  .otherwise(F.filter(every, lambda x: F.lit(False))), "_first": first})
     total = F.aggregate("passes", F.lit(0).cast("long"), lambda sum_, x: sum_ + x["words"])
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.withColumn("taken", total).repartitionByRange(partitions, "_first", "_order") \
-        .sortWithinPartitions("_first", "_order") \
-        .select(*[c for c in docs.columns if c not in added], *added)
+    return placed.withColumn("taken", total)
+
+
+def _in_order(rows: DataFrame, position: str) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(partitions, position, "_order").sortWithinPartitions(position, "_order")
+
+
+def training_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The mix itself: the rows of ``docs`` in training order, once for each time they are taken.
+
+    The last document of a source is taken whole if at least half of it is due.
+    Documents without words are not taken. ``options`` are those of :func:`mix`.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", words(F.col(text_col)).alias("size"))
+    taken = _placed(rows, **options).withColumn("_pass", F.explode("passes")) \
+        .filter(F.col("_pass.words") * 2 >= F.col("size")).withColumn("_position", F.col("_pass.position"))
+    return _in_order(taken.select("row", "_position", "_order"), "_position").select("row.*")
+
+
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """Give every document its training positions, in training order.
+
+    Adds ``source_size``, ``target`` (its source's), ``taken`` (words of the
+    document in the mix, repeats counted) and ``passes``: for each time that it
+    is taken its ``words`` and ``position`` from 0 to 1. Only the last document
+    of a source can be taken in part, so each source meets its target to a word.
+
+    ``options``: ``weights``, the ``share`` of all words to take, how often a
+    source may be repeated at ``most``, ``slices`` of a source, and the names of
+    the columns ``id_col``, ``source_col`` and ``size_col``.
+
+    A null source is one of its own, the last; a null size counts as 0. Repeated
+    rows are documents of their own. Columns with the names of the added ones are
+    replaced. No rows give no rows.
+    """
+    return _in_order(_placed(docs, **options), "_first").select(*[c for c in docs.columns if c not in ADDED], *ADDED)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

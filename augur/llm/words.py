@@ -41,3 +41,16 @@ def shingles(words: np.ndarray, length: int) -> np.ndarray:
     for n in range(length):
         found = mixed(found + words[n:n + count])
     return found
+
+
+def labelled(values: np.ndarray) -> np.ndarray:
+    """Make repeated shingles distinct by how often they occurred before."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    if fresh.all():
+        return values
+    place = np.arange(len(values))
+    earlier = np.empty(len(values), np.uint64)
+    earlier[order] = place - np.maximum.accumulate(np.where(fresh, place, 0))
+    return values + mixed(earlier)  # a first occurrence keeps its hash

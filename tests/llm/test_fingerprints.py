@@ -37,11 +37,12 @@ def test_whole_table(spark, small):
 def test_weights_count():
     rng = np.random.default_rng(3)
     errors = []
-    for _ in range(60):
-        a = " ".join(rng.choice(list("abcdef"), 300))
-        b = " ".join([*a.split()[:200], *rng.choice(list("defghi"), 300)])
+    for trial in range(200):  # words of their own draw their own random values
+        words = [f"{trial}{letter}" for letter in "abcdefghi"]
+        a = " ".join(rng.choice(words[:6], 300))
+        b = " ".join([*a.split()[:200], *rng.choice(words[3:], 300)])
         errors.append(likeness(samples(a), samples(b)) - similarity(a, b))
-    assert abs(np.mean(errors)) < 0.03
+    assert abs(np.mean(errors)) < 0.015
 
 
 def test_odd_rows(spark):

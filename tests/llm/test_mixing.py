@@ -47,7 +47,7 @@ def test_whole_table(spark, medium):
 def test_positions_follow_the_weights(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(10).alias("size"),
                                     F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"))
-    rows = mix(docs, [Weight(1, 0.8), Weight(1, -0.8)], share=1.0, slices=8).collect()
+    rows = mix(docs, weights=[Weight(1, 0.8), Weight(1, -0.8)], share=1.0, slices=8).collect()
     firsts = [r.passes[0].position for r in rows if r.passes]
     assert firsts == sorted(firsts) and 0 <= firsts[0] and firsts[-1] <= 1
     early = sum(p.words for r in rows if r.source == "a" for p in r.passes if p.position < 0.5)
