@@ -4,7 +4,7 @@ Vectors are lengthened by one component to the same norm, so that the largest
 inner product is the smallest distance. Each table cuts a few random projections
 into cells. A query visits the cells in the order in which they are likely to
 hold its neighbours, which are known to lie around a scaled copy of it. How many
-cells are visited is set by exact searches for a sample of queries. Vectors and
+cells are visited is set by exact searches in a bounded sample. Vectors and
 queries meet as blocks, so a task multiplies matrices and never lists pairs.
 """
 
@@ -187,34 +187,45 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def fit(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97, sample: int = 256,
-        tables: int = 2) -> Index:
-    """An index whose visits find ``recall`` of the true neighbours of ``sample`` queries.
+def _sampled(rows: DataFrame, most: int) -> tuple[pa.Table, int]:
+    """About ``most`` rows, those with the smallest hashed ids, and the number of all rows."""
+    count = rows.count()
+    share = int(min(1.0, most / max(count, 1)) * (1 << 30))
+    return rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).select("id", "vector").toArrow(), count
 
-    The sample is the queries with the smallest hashed ids. If no number of
-    visits is enough, fewer projections make larger cells; with none left there
-    is a single cell, and the search is exact.
+
+def fit(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97, sample_queries: int = 256,
+        sample_vectors: int = 20_000, tables: int = 2) -> Index:
+    """An index whose visits find ``recall`` of the true neighbours in a bounded sample.
+
+    A sample of vectors is thinner than the whole, so a query's neighbours in it
+    are further away and harder to find: the recall on all vectors is no lower.
+    If no number of visits is enough, fewer projections make larger cells; with
+    none left there is a single cell, and the search is exact.
     """
-    size = F.size("vector")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    count, longest, components = vectors.agg(F.count(F.lit(1)), F.sqrt(F.max(squares)), F.max(size)).first()
-    if not count:
-        return Index.draw(1, 1.0, 0, 1)
+    longest, components = vectors.agg(F.sqrt(F.max(squares)), F.max(F.size("vector"))).first()
+    (sample, count), (asked, _) = _sampled(vectors, sample_vectors), _sampled(queries, sample_queries)
+    if not len(sample) or not len(asked):
+        return Index.draw(components or 1, longest or 1.0, 0, 1)
     exact = Index.draw(components, longest * (1 + 1e-9), 0, 1)
-    asked = reliable_checkpoint(queries.orderBy(F.xxhash64("id"), "id").limit(sample))
-    found = _search(vectors, asked, exact, k).select("query_id", F.explode("ids").alias("id"))
-    true = found.join(vectors, "id").join(asked.toDF("query_id", "asked"), "query_id").select("vector", "asked").toArrow()
-    if not len(true):
+    rows, asked_rows = (_matrix(t["vector"].combine_chunks()) for t in (sample, asked))
+    scores = asked_rows @ rows.T
+    scores[asked["id"].to_numpy()[:, None] == sample["id"].to_numpy()] = -np.inf
+    kept = min(max(math.ceil(k * len(rows) / count), 1), len(rows))
+    near, query = np.argsort(-scores, axis=1)[:, :kept].ravel(), np.repeat(np.arange(len(asked_rows)), kept)
+    near, query = near[np.isfinite(scores[query, near])], query[np.isfinite(scores[query, near])]
+    if not len(near):
         return exact
-    near, asked = (_matrix(true[name].combine_chunks()) for name in ("vector", "asked"))
-    cosine = float(((near * asked).sum(axis=1) / np.linalg.norm(asked, axis=1)).mean() / exact.norm)
+    cosine = float((scores[query, near] / np.linalg.norm(asked_rows, axis=1)[query]).mean() / exact.norm)
     for projections in range(min(8, round(math.log(max(count / BLOCK, 1), CELLS)) + 1), 0, -1):
         index = replace(Index.draw(components, exact.norm, projections, tables), cosine=min(max(cosine, 0.0), 0.999))
+        own, visits = index.buckets(rows)[near], index.visits(asked_rows, _MOST_PROBES)
         rank = np.full(len(near), _MOST_PROBES)
         for at in range(0, len(near), 256):
-            visits, own = index.visits(asked[at:at + 256], _MOST_PROBES), index.buckets(near[at:at + 256])
-            hit = visits == own[:, :, None]
-            rank[at:at + 256] = np.where(hit.any(-1), hit.argmax(-1), _MOST_PROBES).min(axis=1)
+            part = slice(at, at + 256)
+            hit = visits[query[part]] == own[part, :, None]
+            rank[part] = np.where(hit.any(-1), hit.argmax(-1), _MOST_PROBES).min(axis=1)
         probes = int(np.sort(rank)[min(math.ceil(recall * len(rank)), len(rank)) - 1]) + 1
         if probes <= _MOST_PROBES:
             return replace(index, probes=probes)
