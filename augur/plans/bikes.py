@@ -441,11 +441,11 @@ def encoding_comparison(spark: SparkSession, folder: str, rounds: int = 20) -> D
     ohe = OneHotEncoder(inputCols=[f"{c}_code" for c in cal], outputCols=[f"{c}_oh" for c in cal], dropLast=False)
     cat = ohe.fit(cat).transform(cat)
     from pyspark.ml.feature import VectorIndexer
-    cat = assemble(cat, [f"{c}_code" for c in cal] + base, "f_code")
+    cat = assemble(cat, [f"{c}_code" for c in cal], "f_code")
     cat = assemble(cat, [f"{c}_oh" for c in cal] + base, "f_dummy")
     max_levels = max(len(v) for v in levels.values())
-    vi = VectorIndexer(inputCol="f_code", outputCol="f_category", maxCategories=max_levels).fit(cat)
-    data = vi.transform(cat).cache()
+    vi = VectorIndexer(inputCol="f_code", outputCol="f_levels", maxCategories=max_levels).fit(cat)
+    data = assemble(vi.transform(cat), ["f_levels", *base], "f_category").cache()
     folds = sorted(r[0] for r in data.select("fold_rr").distinct().collect())
 
     def one(job):

@@ -493,7 +493,7 @@ def cv_penalty(train: DataFrame, alpha: float, grid=(0.1, 0.02, 0.004, 0.0008))
     """The penalty with the lowest 10-fold cross-validated log-loss on training rows."""
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-    lr = LogisticRegression(featuresCol="z", elasticNetParam=alpha, standardization=False, maxIter=30)
+    lr = LogisticRegression(featuresCol="z", elasticNetParam=alpha, standardization=False, maxIter=100)
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     cv = CrossValidator(estimator=lr, estimatorParamMaps=params, foldCol="fold", numFolds=10, parallelism=8,
                         evaluator=MulticlassClassificationEvaluator(metricName="logLoss"))

@@ -141,8 +141,7 @@ def lasso_regression(spark: SparkSession, folder: str) -> DataFrame:
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="rmse"),
                         foldCol="fold", numFolds=10, parallelism=8).fit(data)
     model = cv.bestModel
-    out = [("intercept", float(model.intercept), True)] + \
-          [(c, float(b), bool(b != 0)) for c, b in zip(XS, model.coefficients.toArray())]
+    out = [(c, float(b), bool(b != 0)) for c, b in zip(XS, model.coefficients.toArray())]
     return spark.createDataFrame(out, "term string, coefficient double, kept boolean")
 
 

@@ -552,7 +552,7 @@ def regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
 
     def one(f):
         m = GBTRegressor(labelCol="spending", maxIter=100, maxDepth=4, stepSize=0.1, minInfoGain=1.0,
-                         subsamplingRate=0.8, seed=42).fit(data.filter(F.col("fold") != f))
+                         seed=42).fit(data.filter(F.col("fold") != f))
         r = metrics.rmse(m.transform(data.filter(F.col("fold") == f)), F.col("spending"), F.col("prediction"))
         return (f, float(r))
 

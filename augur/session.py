@@ -36,8 +36,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset (a
-    local session, as in tests) a fresh folder of this run is used instead.
+    The cluster names it in ``spark.checkpoint.dir``; when that is unset, a local
+    session (as in tests) gets a fresh folder of this run. On a cluster that is an
+    error, since executors do not share a local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         configured = tempfile.mkdtemp(prefix="augur-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
