@@ -466,38 +466,42 @@ def encoding_comparison(spark: SparkSession, folder: str, rounds: int = 20) -> D
     return spark.createDataFrame(rows, "coding string, cv_sse double, cv_rmse double")
 
 
-def residual_boosting(spark: SparkSession, folder: str, rounds: int = 50, rate: float = 0.1,
-                      max_values: int = 5_000_000) -> DataFrame:
+def residual_boosting(spark: SparkSession, folder: str, rounds: int = 50, rate: float = 0.1) -> DataFrame:
     """Boosted one-split stumps in temperature; the first stump is not shrunk.
 
-    Every stump is a function of temp, so residual sums per distinct temp
-    follow from one aggregate of ``(n, sum y, sum y^2)`` per value; the rounds
-    run on that value table, whose size is checked.
+    Running counts and rental totals over the ordered temperatures are computed
+    once. What earlier stumps have explained up to a temperature follows from
+    the counts there and at their thresholds, so each round is one aggregate.
     """
-    vals = labelled(spark, folder).groupBy(F.col("temp").cast("double").alias("t")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("rentals").cast("double")).alias("s"),
-        F.sum(F.col("rentals").cast("double") ** 2).alias("ss"))
-    if vals.count() > max_values:
-        raise ValueError("too many distinct temperatures for the value table; bin temp first")
-    pdf = vals.orderBy("t").toPandas()
-    t, n, s, ss = (pdf[c].to_numpy(dtype=float) for c in ("t", "n", "s", "ss"))
-    fit = np.zeros(len(t))
-    N = n.sum()
-    rows = []
+    vals = labelled(spark, folder).filter(F.col("temp").isNotNull()).groupBy(F.col("temp").cast("double").alias("t")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rentals").cast("double")).alias("s"),
+             F.sum(F.col("rentals").cast("double") ** 2).alias("ss"))
+    n_all, s_all, sse = (float(v or 0) for v in vals.agg(F.sum("n"), F.sum("s"), F.sum("ss")).first())
+    placed = with_position(vals, [F.col("t")], running={"cn": F.col("n"), "cs": F.col("s")})
+    following = placed.select((F.col("position") - 1).alias("position"), F.col("t").alias("next_t"))
+    cuts = placed.join(following, "position").select(((F.col("t") + F.col("next_t")) / 2).alias("threshold"), "cn", "cs").cache()
+    # By rows left of a threshold: what its stumps add to each row on the left and on the right.
+    stumps: dict[float, tuple[float, float]] = {}
+    explained_all, scale, rows = 0.0, max(sse, 1.0), []
     for r in range(1, rounds + 1):
-        rs = s - n * fit
-        cn, cs = np.cumsum(n)[:-1], np.cumsum(rs)[:-1]
-        tn, ts = n.sum(), rs.sum()
-        gain = cs ** 2 / cn + (ts - cs) ** 2 / (tn - cn)
-        i = int(np.argmax(gain + 0.0))
-        best = np.flatnonzero(np.isclose(gain, gain[i], rtol=0, atol=1e-9 * max(1.0, abs(gain[i]))))
-        i = int(best[0])
-        thr = (t[i] + t[i + 1]) / 2
-        lv, rv = cs[i] / cn[i], (ts - cs[i]) / (tn - cn[i])
+        left = F.expr("cs" + "".join(f" - {low!r}D * least(cn, {at!r}D) - {high!r}D * greatest(cn - {at!r}D, 0D)"
+                                     for at, (low, high) in stumps.items()))
+        rest = s_all - explained_all
+        gain = left ** 2 / F.col("cn") + (rest - left) ** 2 / (n_all - F.col("cn"))
+        # Gains that differ only by rounding tie, and the lowest threshold wins.
+        best = cuts.agg(F.max(F.struct(F.round(gain / scale, 12), -F.col("threshold"), "threshold", "cn",
+                                       left.alias("left"))).alias("b")).first()["b"]
+        if best is None:
+            break  # a single temperature cannot be split
+        on_left, on_right = best["cn"], n_all - best["cn"]
+        low, high = best["left"] / on_left, (rest - best["left"]) / on_right
         step = 1.0 if r == 1 else rate
-        fit = fit + step * np.where(t <= thr, lv, rv)
-        sse = float((ss - 2 * fit * s + n * fit * fit).sum())
-        rows.append((r, float(thr), float(lv), float(rv), math.sqrt(max(sse, 0.0) / N)))
+        before = stumps.get(on_left, (0.0, 0.0))
+        stumps[on_left] = before[0] + step * low, before[1] + step * high
+        explained_all += step * (low * on_left + high * on_right)
+        sse -= step * (2 - step) * (on_left * low ** 2 + on_right * high ** 2)
+        rows.append((r, best["threshold"], low, high, math.sqrt(max(sse, 0.0) / n_all)))
+    cuts.unpersist()
     return spark.createDataFrame(rows, "round int, threshold double, left_value double, right_value double, train_rmse double")
 
 

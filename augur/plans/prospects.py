@@ -7,6 +7,8 @@ and test ('s') parts; ``purchase`` and ``spending`` are the two labels.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
@@ -364,38 +366,31 @@ FROM g, z GROUP BY b1, b2
 
 
 def logistic_gradient_descent(spark: SparkSession, folder: str, step: float = 0.5, max_iter: int = 200,
-                              tol: float = 1e-8, max_local_rows: int = 2_000_000) -> DataFrame:
+                              tol: float = 1e-8) -> DataFrame:
     """Fixed-step gradient descent on the mean log-loss; coefficient trace per iteration.
 
-    Rows with equal (z1, z2, label) contribute identically, so one aggregate
-    compresses the table to distinct feature rows with counts; the descent
-    runs on that table, whose size is checked.
+    Rows with equal (z1, z2, label) contribute identically, so they are counted
+    once; each step is one aggregate of the loss and both slopes over them.
     """
-    pairs = _standardized_pairs(prospects(spark, folder))
-    if pairs.count() > max_local_rows:
-        raise ValueError("too many distinct feature rows for the compressed descent")
-    # The compressed table is bounded by the feature value domain, not the row count.
-    pdf = pairs.toPandas()
-    z = pdf[["z1", "z2"]].to_numpy(dtype=float)
-    y = pdf["y"].to_numpy(dtype=float)
-    w = pdf["w"].to_numpy(dtype=float)
-    W = w.sum()
-    b = np.zeros(2)
-    rows = []
-    for it in range(max_iter + 1):
-        eta = z @ b
-        loss = float((w * np.where(y == 1, np.logaddexp(0, -eta), np.logaddexp(0, eta))).sum() / W)
-        rows.append((it, float(b[0]), float(b[1]), loss))
-        if it == max_iter:
-            break
-        p = 1 / (1 + np.exp(-eta))
-        move = step * (w * (p - y)) @ z / W
-        b = b - move
-        if float(np.linalg.norm(move)) < tol:
-            eta = z @ b
-            loss = float((w * np.where(y == 1, np.logaddexp(0, -eta), np.logaddexp(0, eta))).sum() / W)
-            rows.append((it + 1, float(b[0]), float(b[1]), loss))
+    pairs = _standardized_pairs(prospects(spark, folder)).cache()
+
+    def at(b1: float, b2: float) -> tuple[float, float, float]:
+        # With s = 1 for buyers and -1 for others, a row's loss is log(1 + exp(-s eta)).
+        rows = pairs.selectExpr("w", "z1", "z2", f"(1 - 2 * y) * ({b1!r}D * z1 + {b2!r}D * z2) AS m", "w * (1 - 2 * y) AS sw")
+        return tuple(rows.selectExpr("sum(w * log1p(exp(m))) / sum(w)", "sum(sw * z1 / (1 + exp(-m))) / sum(w)",
+                                     "sum(sw * z2 / (1 + exp(-m))) / sum(w)").first())
+
+    b1 = b2 = 0.0
+    loss, *slope = at(b1, b2)
+    rows = [(0, b1, b2, loss)]
+    for it in range(1, max_iter + 1):
+        b1, b2 = b1 - step * slope[0], b2 - step * slope[1]
+        length = step * math.hypot(*slope)
+        loss, *slope = at(b1, b2)
+        rows.append((it, b1, b2, loss))
+        if length < tol:
             break
+    pairs.unpersist()
     return spark.createDataFrame(rows, "iter int, b1 double, b2 double, loss double")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from augur.functions.hashing import hash_u32
 from augur.operators import recommend as rec
+from augur.operators.ordering import with_position
 from augur.session import scratch_path
 from augur.tables import load
 
@@ -171,18 +172,11 @@ SELECT user_id, movie_id, n_likes FROM l JOIN n USING (user_id)
 """
 
 
-def _catalog_list(spark, folder) -> list:
-    cat = movies(spark, folder).select("movie_id")
-    if cat.count() > rec.MAX_CATALOG:
-        raise ValueError("catalog too large")
-    return sorted(r[0] for r in cat.collect())
-
-
 def recommend_random(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Ten unseen catalog movies per user in a per-user hashed order."""
     log = raw_ratings(spark, folder)
     users = log.select("user_id").distinct()
-    return rec.random_unseen(users, log.select("user_id", "movie_id"), _catalog_list(spark, folder), n)
+    return rec.random_unseen(users, log.select("user_id", "movie_id"), movies(spark, folder), n)
 
 
 RECOMMEND_RANDOM_SQL = """
@@ -199,20 +193,19 @@ def popularity(cur: DataFrame) -> DataFrame:
     return cur.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_raters"), F.avg("rating").alias("_mean"))
 
 
-def _ranked_popular(cur: DataFrame) -> tuple[list, DataFrame]:
-    pop = popularity(cur)
-    # one row per movie: bounded by the catalog
-    rows = pop.orderBy(F.col("n_raters").desc(), F.col("_mean").desc(), "movie_id").select("movie_id").collect()
-    return [r[0] for r in rows], pop
+def _ranked_popular(cur: DataFrame) -> DataFrame:
+    """Movies with their ``position`` by popularity and ``n_raters``."""
+    order = [F.col("n_raters").desc(), F.col("_mean").desc(), F.col("movie_id")]
+    return with_position(popularity(cur), order).drop("_mean")
 
 
 def recommend_popular(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ten most popular movies each user has not rated."""
     cur = current_ratings(spark, folder).cache()
-    ranked, pop = _ranked_popular(cur)
+    ranked = _ranked_popular(cur)
     users = cur.select("user_id").distinct()
-    top = rec.unseen_top(users, cur.select("user_id", "movie_id"), ranked, n)
-    return top.join(pop.select("movie_id", "n_raters"), "movie_id").select("user_id", "rank", "movie_id", "n_raters")
+    top = rec.unseen_top(users, cur.select("user_id", "movie_id"), ranked.drop("n_raters"), n)
+    return top.join(ranked.select("movie_id", "n_raters"), "movie_id").select("user_id", "rank", "movie_id", "n_raters")
 
 
 RECOMMEND_POPULAR_SQL = "WITH " + _CURRENT_SQL + """,
@@ -227,7 +220,7 @@ SELECT user_id, rank::INTEGER AS rank, movie_id, n_raters FROM r WHERE rank <= 1
 def user_cf_binary(spark: SparkSession, folder: str, nn: int = 50, n: int = 10) -> DataFrame:
     """Top ten unliked movies scored by the Jaccard similarity of each user's 50 nearest likers."""
     lk = likes(current_ratings(spark, folder)).cache()
-    midx, m = rec.catalog_index(movies(spark, folder))
+    midx, m = rec.dense_index(movies(spark, folder), "movie_id", "m_idx")
     nb = rec.user_neighbours(lk, lk, midx, m, nn, "jaccard", None)
     votes = nb.join(lk.withColumnRenamed("user_id", "neighbour_id"), "neighbour_id") \
         .groupBy("user_id", "movie_id").agg(F.sum("sim").alias("score"))
@@ -263,7 +256,7 @@ def user_cf_ratings(spark: SparkSession, folder: str, nn: int = 50) -> DataFrame
     """Ratings predicted from the normalized ratings of each user's 50 most similar users."""
     cur = current_ratings(spark, folder)
     z = rec.normalize(cur).cache()
-    midx, m = rec.catalog_index(movies(spark, folder))
+    midx, m = rec.dense_index(movies(spark, folder), "movie_id", "m_idx")
     nb = rec.user_neighbours(z, z, midx, m, nn, "cosine", "z")
     pred = _cf_predictions(z, nb, rec.user_stats(cur))
     return pred.join(z.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
@@ -301,8 +294,8 @@ def low_rank_recommender(spark: SparkSession, folder: str) -> DataFrame:
     cur = current_ratings(spark, folder).withColumn("rating", F.col("rating").cast("float"))
     hold = F.pmod(hash_u32(42, F.col("user_id"), F.col("movie_id")), F.lit(10)) == 0
     cur = cur.withColumn("_hold", hold).cache()
-    uidx, _ = rec.user_index(cur)
-    midx, _ = rec.catalog_index(movies(spark, folder))
+    uidx, _ = rec.dense_index(cur, "user_id", "u_idx")
+    midx, _ = rec.dense_index(movies(spark, folder), "movie_id", "m_idx")
     train = cur.filter(~F.col("_hold"))
     model = _als(train, uidx, midx)
     test = cur.filter(F.col("_hold")).join(uidx, "user_id").join(midx, "movie_id")
@@ -340,7 +333,7 @@ SELECT user_id, movie_id, CASE WHEN NOT test THEN 'train' WHEN rk <= 10 THEN 'kn
 """
 
 
-def _fill(primary: DataFrame, fallback: list, users: DataFrame, shown: DataFrame, n: int) -> DataFrame:
+def _fill(primary: DataFrame, fallback: DataFrame, users: DataFrame, shown: DataFrame, n: int) -> DataFrame:
     """Top-n lists: scored movies first, then the popularity order, never a shown movie."""
     fb = rec.unseen_top(users, shown, fallback, n).withColumn("_o", F.col("rank") + F.lit(1_000_000))
     pr = primary.select("user_id", "movie_id", F.col("rank").alias("_o"))
@@ -356,12 +349,11 @@ def top_n_lists(spark: SparkSession, folder: str, n: int = MAX_N) -> tuple[DataF
     shown = g.filter(F.col("role") == "known")
     hidden = g.filter(F.col("role") == "unknown")
     users = shown.select("user_id").distinct()
-    catalog = _catalog_list(spark, folder)
-    ranked_pop, _ = _ranked_popular(train)
+    ranked_pop = _ranked_popular(train).drop("n_raters")
     seen = shown.select("user_id", "movie_id")
-    lists = {"random": rec.random_unseen(users, seen, catalog, n),
+    lists = {"random": rec.random_unseen(users, seen, movies(spark, folder), n),
              "popular": rec.unseen_top(users, seen, ranked_pop, n)}
-    midx, m = rec.catalog_index(movies(spark, folder))
+    midx, m = rec.dense_index(movies(spark, folder), "movie_id", "m_idx")
     good_train = train.filter(F.col("rating") >= GOOD_MIN).select("user_id", "movie_id")
     good_shown = shown.filter(F.col("rating") >= GOOD_MIN).select("user_id", "movie_id")
     nb = rec.user_neighbours(good_shown, good_train, midx, m, 50, "jaccard", None)
@@ -377,7 +369,7 @@ def top_n_lists(spark: SparkSession, folder: str, n: int = MAX_N) -> tuple[DataF
         .join(seen, ["user_id", "movie_id"], "left_anti").filter(F.col("score") > 0)
     lists["item_based"] = _fill(rec.rank_within_user(ib, "score", n), ranked_pop, users, seen, n)
     fit_rows = train.unionByName(shown).select("user_id", "movie_id", F.col("rating").cast("float"))
-    uidx, _ = rec.user_index(fit_rows)
+    uidx, _ = rec.dense_index(fit_rows, "user_id", "u_idx")
     model = _als(fit_rows, uidx, midx)
     recs = model.recommendForUserSubset(users.join(uidx, "user_id").select("u_idx"), n + N_SHOWN)
     lr = recs.select("u_idx", F.posexplode("recommendations").alias("_p", "r")) \
@@ -390,7 +382,7 @@ def top_n_lists(spark: SparkSession, folder: str, n: int = MAX_N) -> tuple[DataF
     for name, df in lists.items():
         d = df.select(F.lit(name).alias("algorithm"), "user_id", "rank", "movie_id")
         out = d if out is None else out.unionByName(d)
-    return out, hidden, len(catalog)
+    return out, hidden, m
 
 
 def recommender_top_n_evaluation(spark: SparkSession, folder: str, n: int = MAX_N) -> DataFrame:
@@ -420,7 +412,7 @@ def rating_prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     train = g.filter(F.col("role") == "train").select("user_id", "movie_id", "rating")
     shown = g.filter(F.col("role") == "known").select("user_id", "movie_id", "rating")
     hidden = g.filter(F.col("role") == "unknown").select("user_id", "movie_id", "rating")
-    midx, m = rec.catalog_index(movies(spark, folder))
+    midx, m = rec.dense_index(movies(spark, folder), "movie_id", "m_idx")
     z_train = rec.normalize(train).cache()
     z_shown = rec.normalize(shown)
     st_shown = rec.user_stats(shown)
@@ -429,7 +421,7 @@ def rating_prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     inb = rec.item_neighbours(z_train.select("user_id", "movie_id", "z"), 30)
     preds["item_based"] = _item_predictions(z_shown.select("user_id", "movie_id", "z"), inb, st_shown)
     fit_rows = train.unionByName(shown).withColumn("rating", F.col("rating").cast("float"))
-    uidx, _ = rec.user_index(fit_rows)
+    uidx, _ = rec.dense_index(fit_rows, "user_id", "u_idx")
     model = _als(fit_rows, uidx, midx)
     lr = model.transform(hidden.join(uidx, "user_id").join(midx, "movie_id"))
     preds["low_rank"] = lr.select("user_id", "movie_id", F.col("prediction").cast("double").alias("pred"))

@@ -166,3 +166,36 @@ def test_prefix_votes_match_brute_force(spark):
             cnt = Counter(c for c in lst[:k] if c is not None)
             want = min(cnt, key=lambda c: (-cnt[c], c)) if cnt else None
             assert got[(q, k)] == (want, cnt.get("a", 0) / k)
+
+
+def test_item_neighbours_match_brute_force_with_a_hot_movie(spark):
+    from augur.operators.recommend import item_neighbours
+    from augur.operators.similarity import top_k_similar_columns
+    rng = np.random.default_rng(8)
+    z = np.where(rng.random((60, 14)) < 0.3, rng.integers(-3, 4, (60, 14)), 0).astype(float)
+    z[:, 4] = rng.integers(1, 4, 60)  # every user rated this movie
+    z[:, 9] = 0.0                     # rated, but always at the users' means
+    rows = [(int(u), 100 + int(m), float(z[u, m])) for u in range(60) for m in range(14) if z[u, m] or m == 9]
+    got = item_neighbours(spark.createDataFrame(rows, "user_id long, movie_id long, z double"), 3).toPandas()
+    length = np.sqrt((z * z).sum(0))
+    unit = np.divide(z, length, out=np.zeros_like(z), where=length > 0)
+    sims = np.round(unit.T @ unit, 12)
+    for m in range(14):
+        want = sorted((-sims[m, j], 100 + j) for j in range(14) if j != m and sims[m, j] > 0)[:3]
+        found = got[got["movie_id"] == 100 + m].sort_values("rank")
+        assert found["neighbour_id"].tolist() == [j for _, j in want]
+        assert np.allclose(found["sim"], [-s for s, _ in want])
+    sparse = spark.createDataFrame([(u, list(range(14)), unit[u].tolist()) for u in range(60)],
+                                   "id long, idx array<int>, val array<double>")
+    split = top_k_similar_columns(sparse, 3, 14, rows_per_part=10).toPandas()
+    assert len(split) == len(got) and np.isclose(split["sim"].sum(), got["sim"].sum())
+
+
+def test_random_unseen_is_the_same_for_any_catalog_blocks(spark):
+    from augur.operators.recommend import random_unseen
+    films = spark.range(40).withColumnRenamed("id", "movie_id")
+    seen = spark.createDataFrame([(1, m) for m in range(35)] + [(2, 7)], "user_id long, movie_id long")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    whole, split = (sorted(map(tuple, random_unseen(users, seen, films, 10, size).collect())) for size in (1000, 6))
+    assert whole == split
+    assert [sum(r[0] == u for r in whole) for u in (1, 2, 3)] == [5, 10, 10]
