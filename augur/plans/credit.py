@@ -508,11 +508,12 @@ def classification_tree(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.ml.feature import StringIndexer
     df = loans(spark, folder)
     data, cols = prepared(df.withColumn("dependents_level", F.coalesce(F.col("dependents").cast("string"), F.lit("NA"))))
-    data = StringIndexer(inputCol="dependents_level", outputCol="dep_idx", stringOrderType="alphabetAsc",
-                         handleInvalid="keep").fit(data.filter(~F.col("holdout"))).transform(data)
+    levels = StringIndexer(inputCol="dependents_level", outputCol="dep_idx", stringOrderType="alphabetAsc",
+                           handleInvalid="keep").fit(data.filter(~F.col("holdout")))
+    data = levels.transform(data)
     tcols = [c for c in cols if c not in ("dependents", "dependents_missing")] + ["dep_idx"]
     data = assemble(data.drop("features"), tcols).cache()
-    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, maxBins=64, seed=42) \
+    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, maxBins=max(64, len(levels.labels) + 1), seed=42) \
         .fit(data.filter(~F.col("holdout")))
     return model.transform(data.filter(F.col("holdout"))).select(
         ID, p_one().alias("p_default"), (p_one() > 0.5).alias("predicted"))

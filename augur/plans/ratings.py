@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from augur.functions.hashing import hash_u32
 from augur.operators import recommend as rec
 from augur.operators.ordering import with_position
-from augur.session import scratch_path
+from augur.session import scratch_path, shared_folder
+from augur.sources.sinks import materialize, path_exists
 from augur.tables import load
 
 VALID_MIN, VALID_MAX = 1, 5
@@ -56,16 +57,6 @@ def latest_per_pair(valid: DataFrame) -> DataFrame:
                 "n_versions")
 
 
-def merge_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge new valid rows into a current table; re-running a batch changes nothing.
-
-    ``current`` keeps its distinct valid rows (``user_id, movie_id, rating,
-    rated_at, logged_at``), so the merge is a union, a distinct and a re-pick.
-    """
-    rows = batch if current is None else current.unionByName(batch)
-    return rows.distinct()
-
-
 def ingest(log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(current ratings, quarantine)`` from a raw rating log."""
     c = classify_rows(log, catalog)
@@ -77,17 +68,30 @@ def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(raw_ratings(spark, folder), movies(spark, folder))[0]
 
 
-def rating_log_ingest(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Clean ratings, one per user and movie; invalid rows written to a quarantine table.
+def merge_log(log: DataFrame, catalog: DataFrame, table: str) -> DataFrame:
+    """Merge a batch of the raw log into the ratings ``table`` and return its current ratings.
+
+    ``<table>/accepted`` and ``<table>/quarantine`` hold every distinct row once:
+    a batch appends only rows that are not there yet. Repeating a batch, also
+    after a stop midway, therefore changes nothing.
+    """
+    spark = log.sparkSession
+    rows = classify_rows(log, catalog)
+    valid = F.col("reason").isNull()
+    for name, new in (("accepted", rows.filter(valid).drop("reason")), ("quarantine", rows.filter(~valid))):
+        path = f"{table}/{name}"
+        if path_exists(spark, path):
+            new = new.subtract(spark.read.schema(new.schema).parquet(path))
+        new.write.mode("append").parquet(path)
+    return latest_per_pair(spark.read.parquet(f"{table}/accepted").distinct())
+
+
+def rating_log_ingest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Clean ratings, one per user and movie, after merging the log into ``table``.
 
-    Both tables are written with overwrite semantics under ``out_path``, so a
-    restarted run yields the same tables without duplicates.
+    Without ``table`` a new one is made under the shared checkpoint folder.
     """
-    cur, quarantine = ingest(raw_ratings(spark, folder), movies(spark, folder))
-    base = out_path or scratch_path(spark, "ratings")
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    cur.write.mode("overwrite").parquet(f"{base}/current")
-    return spark.read.parquet(f"{base}/current")
+    return merge_log(raw_ratings(spark, folder), movies(spark, folder), table or scratch_path(spark, "ratings"))
 
 
 RATING_LOG_INGEST_SQL = """
@@ -510,10 +514,12 @@ FROM (SELECT DISTINCT * FROM movie_ratings WHERE rating BETWEEN 1 AND 5) GROUP B
 
 
 def materialized_result_reuse(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Per-movie rating statistics computed once per (content, parameters) key and reused."""
-    from augur.sources.sinks import materialize
+    """Per-movie rating statistics computed once per (content, parameters) key and reused.
+
+    Without ``store`` results lie in the shared checkpoint folder, so later sessions reuse them.
+    """
     log = raw_ratings(spark, folder)
-    return materialize(spark, store or f"{scratch_path(spark, 'results')}", "movie_stats",
+    return materialize(spark, store or f"{shared_folder(spark)}/results", "movie_stats",
                        {"min": VALID_MIN, "max": VALID_MAX}, log, movie_stats)
 
 

@@ -5,18 +5,11 @@ running state in a checkpoint folder, so a restarted query resumes where it
 stopped without losing or double-counting rows, and both write their result
 table from ``foreachBatch``.
 
-Exact repeated rows share every column, including both timestamps, so they
-are removed by ``dropDuplicatesWithinWatermark``:
-
-* Movie statistics watermark ``logged_at`` with a delay (default 7 days)
-  that bounds how far out of ``logged_at`` order files may arrive; the
-  per-movie aggregate itself keeps no time bound, so no row is dropped for
-  being logged long after it was rated.
-* Daily window counts watermark ``rated_at`` with a delay of 46 days. Rows
-  arrive at most 45 days after ``rated_at`` and in ``logged_at`` order, so the
-  largest ``rated_at`` seen is never more than 45 days past a new row's own
-  ``rated_at``: the watermark never overtakes a row, and every late row is
-  still counted.
+Exact repeated rows count once, however far apart they arrive, and no row is
+too late: by default neither job has a watermark, so their state keeps every
+accepted row. Sessions of ``augur.session`` hold that state on disk (RocksDB),
+not in memory. Where the delay of rows is known to be bounded, pass it to bound
+the state too; rows later than that are then dropped.
 """
 
 from __future__ import annotations
@@ -37,9 +30,14 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.filter(F.col("rating").between(1, 5))
 
 
-def movie_stats_stream(stream: DataFrame, disorder: str = "7 days") -> DataFrame:
+def _once(df: DataFrame, time: str, delay: str | None) -> DataFrame:
+    """Rows without exact repeats; with a ``delay`` of ``time``, among rows no later than that."""
+    return df.withWatermark(time, delay).dropDuplicatesWithinWatermark() if delay else df.dropDuplicates()
+
+
+def movie_stats_stream(stream: DataFrame, disorder: str | None = None) -> DataFrame:
     """Running per-movie count, mean and last rating time of valid, de-duplicated rows."""
-    d = _valid(stream).withWatermark("logged_at", disorder).dropDuplicatesWithinWatermark()
+    d = _once(_valid(stream), "logged_at", disorder)
     return d.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
                                      F.max("rated_at").alias("last_rated_at"))
 
@@ -57,9 +55,9 @@ def start_movie_stats(spark: SparkSession, source: str, checkpoint: str, table:
     return w.start()
 
 
-def window_counts_stream(stream: DataFrame, lateness: str = "46 days") -> DataFrame:
+def window_counts_stream(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Valid ratings per movie and UTC day of ``rated_at``, late rows included."""
-    d = _valid(stream).withWatermark("rated_at", lateness).dropDuplicatesWithinWatermark()
+    d = _once(_valid(stream), "rated_at", lateness)
     return d.groupBy("movie_id", F.window("rated_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")) \
         .select("movie_id", F.to_date(F.col("w.start")).alias("day"), "n", "mean_rating")
