@@ -337,9 +337,12 @@ def _holdout_predictions(data, estimator):
 
 
 def bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean of 50 trees on bootstrap resamples, every feature tried at every split."""
+    """Mean of 50 deep trees on bootstrap resamples, every feature tried at every split.
+
+    The mean evens out what each tree overfits, so leaves may be small.
+    """
     est = RandomForestRegressor(numTrees=50, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-                                maxDepth=8, minInstancesPerNode=20, maxBins=64, seed=42)
+                                maxDepth=12, minInstancesPerNode=2, maxBins=64, seed=42)
     return _holdout_predictions(tree_data(spark, folder), est)
 
 

@@ -507,16 +507,16 @@ def oob_error(spark: SparkSession, folder: str, n_trees: int = 100) -> DataFrame
 
     Tree b is fitted on resample b (rows weighted by multiplicity, so the bag is
     known); a row's out-of-bag score after t trees averages the trees b <= t
-    that missed it.
+    that missed it. As in any random forest, each split tries some of the features.
     """
     data, _, _, _ = split_frames(spark, folder)
     train = data.filter(F.col("sample_split").isin("t", "v")).cache()
     w = bootstrap_weights(train, ID, n_trees).cache()
-    from pyspark.ml.classification import DecisionTreeClassifier
     from concurrent.futures import ThreadPoolExecutor
     def one(b):
         bag = train.join(w.filter(F.col("b") == b), ID).withColumn("weight", F.col("weight").cast("double"))
-        m = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=5, weightCol="weight", seed=b).fit(bag)
+        m = RandomForestClassifier(numTrees=1, bootstrap=False, featureSubsetStrategy="sqrt", maxDepth=8,
+                                   minInstancesPerNode=5, weightCol="weight", seed=b).fit(bag)
         oob = train.join(w.filter(F.col("b") == b).select(ID), ID, "left_anti")
         return m.transform(oob).select(ID, "label", F.lit(b).alias("b"), p_one().alias("p"))
 

@@ -274,11 +274,11 @@ def item_cf(spark: SparkSession, folder: str, nn: int = 30) -> DataFrame:
     return _item_predictions(z, nb, rec.user_stats(cur))
 
 
-def _item_predictions(z_known: DataFrame, item_nb: DataFrame, stats: DataFrame) -> DataFrame:
+def _item_predictions(z_known: DataFrame, item_nb: DataFrame, stats: DataFrame, damping: float = 0.0) -> DataFrame:
     # item_nb: (movie_id = m, neighbour_id = j, sim); the user's z on j
     zj = z_known.select("user_id", F.col("movie_id").alias("neighbour_id"), F.col("z").alias("z_j"))
     j = item_nb.join(zj, "neighbour_id")
-    agg = j.groupBy("user_id", "movie_id").agg((F.sum(F.col("sim") * F.col("z_j")) / F.sum("sim")).alias("_w"))
+    agg = j.groupBy("user_id", "movie_id").agg((F.sum(F.col("sim") * F.col("z_j")) / (F.sum("sim") + damping)).alias("_w"))
     agg = agg.join(z_known.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     return agg.join(stats, "user_id").select(
         "user_id", "movie_id", (F.col("mean_u") + F.coalesce(F.col("sd_u"), F.lit(0.0)) * F.col("_w")).alias("pred"))
@@ -293,19 +293,34 @@ def _als(train: DataFrame, uidx: DataFrame, midx: DataFrame, rank: int = 30):
     return model
 
 
+def low_rank_predictions(train: DataFrame, pairs: DataFrame, damping: float = 10.0) -> DataFrame:
+    """``pred`` for the pairs whose user and movie both have training ratings.
+
+    The overall mean and the users' and movies' deviations from it are taken
+    out first, so the 30 factors explain only what is left. ``damping`` counts
+    as that many average ratings, which keeps rarely seen users and movies near
+    the mean.
+    """
+    mean = train.agg(F.avg("rating")).first()[0]
+    n = F.count(F.lit(1)) + damping
+    films = train.groupBy("movie_id").agg((F.sum(F.col("rating") - mean) / n).alias("_m"))
+    rated = train.join(films, "movie_id")
+    users = rated.groupBy("user_id").agg((F.sum(F.col("rating") - mean - F.col("_m")) / n).alias("_u"))
+    expected = F.lit(mean) + F.col("_m") + F.col("_u")
+    uidx, _ = rec.dense_index(train, "user_id", "u_idx")
+    midx, _ = rec.dense_index(train, "movie_id", "m_idx")
+    rest = rated.join(users, "user_id").select("user_id", "movie_id", (F.col("rating") - expected).cast("float").alias("rating"))
+    placed = pairs.select("user_id", "movie_id").join(films, "movie_id").join(users, "user_id") \
+        .join(uidx, "user_id").join(midx, "movie_id")
+    return _als(rest, uidx, midx).transform(placed) \
+        .select("user_id", "movie_id", (expected + F.col("prediction")).alias("pred"))
+
+
 def low_rank_recommender(spark: SparkSession, folder: str) -> DataFrame:
     """Rank-30 factor model fitted on observed training ratings; held-out pair predictions."""
-    cur = current_ratings(spark, folder).withColumn("rating", F.col("rating").cast("float"))
     hold = F.pmod(hash_u32(42, F.col("user_id"), F.col("movie_id")), F.lit(10)) == 0
-    cur = cur.withColumn("_hold", hold).cache()
-    uidx, _ = rec.dense_index(cur, "user_id", "u_idx")
-    midx, _ = rec.dense_index(movies(spark, folder), "movie_id", "m_idx")
-    train = cur.filter(~F.col("_hold"))
-    model = _als(train, uidx, midx)
-    test = cur.filter(F.col("_hold")).join(uidx, "user_id").join(midx, "movie_id")
-    test = test.join(train.select("user_id").distinct(), "user_id", "left_semi") \
-        .join(train.select("movie_id").distinct(), "movie_id", "left_semi")
-    return model.transform(test).select("user_id", "movie_id", F.col("prediction").cast("double").alias("pred"))
+    cur = current_ratings(spark, folder).withColumn("_hold", hold).cache()
+    return low_rank_predictions(cur.filter(~F.col("_hold")), cur.filter("_hold"))
 
 
 # ---------------------------------------------------------------- given-n protocol
@@ -423,12 +438,9 @@ def rating_prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     nb = rec.user_neighbours(z_shown, z_train, midx, m, 50, "cosine", "z")
     preds = {"user_based": _cf_predictions(z_train, nb, st_shown)}
     inb = rec.item_neighbours(z_train.select("user_id", "movie_id", "z"), 30)
-    preds["item_based"] = _item_predictions(z_shown.select("user_id", "movie_id", "z"), inb, st_shown)
-    fit_rows = train.unionByName(shown).withColumn("rating", F.col("rating").cast("float"))
-    uidx, _ = rec.dense_index(fit_rows, "user_id", "u_idx")
-    model = _als(fit_rows, uidx, midx)
-    lr = model.transform(hidden.join(uidx, "user_id").join(midx, "movie_id"))
-    preds["low_rank"] = lr.select("user_id", "movie_id", F.col("prediction").cast("double").alias("pred"))
+    # Few of a movie's neighbours are among ten shown ratings: damping pulls such predictions to the user's mean.
+    preds["item_based"] = _item_predictions(z_shown.select("user_id", "movie_id", "z"), inb, st_shown, damping=1.0)
+    preds["low_rank"] = low_rank_predictions(train.unionByName(shown), hidden)
     out = None
     for name, p in preds.items():
         e = hidden.join(p, ["user_id", "movie_id"], "left").groupBy().agg(
