@@ -424,7 +424,7 @@ def refit_and_test(spark: SparkSession, folder: str) -> DataFrame:
                                  "depth int, shrinkage double, test_rmse double, n_test bigint")
 
 
-def encoding_comparison(spark: SparkSession, folder: str, rounds: int = 20) -> DataFrame:
+def encoding_comparison(spark: SparkSession, folder: str, rounds: int = 100) -> DataFrame:
     """Integer, categorical and dummy coding of calendar fields in one boosted model, same folds."""
     from pyspark.ml.feature import OneHotEncoder
     lab = labelled_folds(spark, folder).withColumn("hour", hour_of_day()).withColumn("month", F.month("obs_hour")) \

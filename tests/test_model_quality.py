@@ -36,3 +36,15 @@ def test_every_recommender_beats_predicting_three(spark, medium):
 def test_boosted_activities_are_mostly_right(spark, medium):
     found = sensors.boosted_multiclass(spark, medium).join(sensors.windows(spark, medium), "window_id")
     assert found.agg(F.avg((F.col("predicted") == F.col("activity")).cast("int"))).first()[0] >= 0.85
+
+
+def test_codings_are_compared_on_finished_models(spark, small, monkeypatch):
+    boosted, asked = bikes._gbt, []
+
+    def one_round(rounds=boosted().getMaxIter(), **settings):
+        asked.append(rounds)
+        return boosted(rounds=1, **settings)  # the test needs the count asked for, not the models
+
+    monkeypatch.setattr(bikes, "_gbt", one_round)
+    bikes.encoding_comparison(spark, small)
+    assert asked and set(asked) == {boosted().getMaxIter()}
