@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from augur.functions.hashing import hash_u32
 from augur.functions.numeric import floor_at, label_above, logistic, round_half_even
+from augur.models.boosting import Booster, boost
 from augur.models.common import assemble
 from augur.models.linear import linear_predictor, moments, solve_moments
 from augur.models.trees import leaf_expr, leaf_sums, read_tree, regression_prune_table
@@ -424,49 +425,27 @@ def refit_and_test(spark: SparkSession, folder: str) -> DataFrame:
                                  "depth int, shrinkage double, test_rmse double, n_test bigint")
 
 
+CODINGS = {"integer": "ordered", "category": "grouped", "dummy": "single"}
+
+
 def encoding_comparison(spark: SparkSession, folder: str, rounds: int = 100) -> DataFrame:
-    """Integer, categorical and dummy coding of calendar fields in one boosted model, same folds."""
-    from pyspark.ml.feature import OneHotEncoder
-    lab = labelled_folds(spark, folder).withColumn("hour", hour_of_day()).withColumn("month", F.month("obs_hour")) \
-        .withColumn("label", F.col("rentals").cast("double"))
-    cal = ["hour", "month", "weather", "season"]
-    base = ["temp", "humidity", "windspeed", "workingday"]
-    for c in cal + base:
-        lab = lab.withColumn(c, F.col(c).cast("double"))
-    lab = lab.cache()
-    # integer: codes as numbers; category: codes as categorical features; dummy: one-hot vectors.
-    integer = assemble(lab, cal + base, "f_integer")
-    levels = {c: sorted(r[0] for r in lab.select(c).distinct().collect()) for c in cal}
-    cat = integer
-    for c in cal:
-        m = F.create_map(*[x for i, v in enumerate(levels[c]) for x in (F.lit(v), F.lit(float(i)))])
-        cat = cat.withColumn(f"{c}_code", m[F.col(c)])
-    ohe = OneHotEncoder(inputCols=[f"{c}_code" for c in cal], outputCols=[f"{c}_oh" for c in cal], dropLast=False)
-    cat = ohe.fit(cat).transform(cat)
-    from pyspark.ml.feature import VectorIndexer
-    cat = assemble(cat, [f"{c}_code" for c in cal], "f_code")
-    cat = assemble(cat, [f"{c}_oh" for c in cal] + base, "f_dummy")
-    max_levels = max(len(v) for v in levels.values())
-    vi = VectorIndexer(inputCol="f_code", outputCol="f_levels", maxCategories=max_levels).fit(cat)
-    data = assemble(vi.transform(cat), ["f_levels", *base], "f_category").cache()
-    folds = sorted(r[0] for r in data.select("fold_rr").distinct().collect())
+    """Integer, categorical and dummy coding of calendar fields in one boosted model, same folds.
 
-    def one(job):
-        coding, f = job
-        col = {"integer": "f_integer", "category": "f_category", "dummy": "f_dummy"}[coding]
-        m = _gbt(rounds=rounds, depth=4, rate=0.1, features=col).fit(data.filter(F.col("fold_rr") != f))
-        return coding, m.transform(data.filter(F.col("fold_rr") == f)) \
-            .agg(F.sum((F.col("label") - F.col("prediction")) ** 2), F.count(F.lit(1))).first()
-
-    jobs = [(c, f) for c in ("integer", "category", "dummy") for f in folds]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        res = list(pool.map(one, jobs))
-    agg: dict = {}
-    for coding, r in res:
-        s, n = agg.get(coding, (0.0, 0))
-        agg[coding] = (s + r[0], n + r[1])
-    rows = [(c, s, math.sqrt(s / n)) for c, (s, n) in agg.items()]
-    return spark.createDataFrame(rows, "coding string, cv_sse double, cv_rmse double")
+    A split on an integer code cuts its range, one on a category takes any group of
+    levels, and one on a dummy takes a single level, so all codings share one table.
+    """
+    calendar_fields = ["hour", "month", "weather", "season"]
+    fields = calendar_fields + ["temp", "humidity", "windspeed", "workingday"]
+    data = labelled_folds(spark, folder).withColumn("hour", hour_of_day()).withColumn("month", F.month("obs_hour")) \
+        .select("fold_rr", F.col("rentals").cast("double").alias("label"), F.array(*[F.col(c).cast("double") for c in fields]).alias("x"))
+    folds = sorted(r[0] for r in data.select("fold_rr").distinct().collect())
+    models = [Booster(depth=4, held=(f,), splits=splits, n_levels=len(calendar_fields)) for splits in CODINGS.values() for f in folds]
+    place = F.array_position(F.array(*[F.lit(f) for f in folds]), F.col("fold_rr")).cast("int") - 1
+    scored = boost(data, "x", "label", models, rounds, "fold_rr").select("label", F.explode(F.array(*[
+        F.struct(F.lit(coding).alias("coding"), F.col("margins")[place + n * len(folds)].alias("prediction"))
+        for n, coding in enumerate(CODINGS)])).alias("c"))
+    square = (F.col("label") - F.col("c.prediction")) ** 2
+    return scored.groupBy("c.coding").agg(F.sum(square).alias("cv_sse"), F.sqrt(F.avg(square)).alias("cv_rmse"))
 
 
 def residual_boosting(spark: SparkSession, folder: str, rounds: int = 50, rate: float = 0.1) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from augur.functions.hashing import hash_u32, hash_u60
+from augur.models.boosting import Booster, boost
 from augur.models.common import assemble, p_one
 from augur.operators import metrics
 from augur.operators.neighbors import knn_cv_errors, knn_join, running_neighbour_mean
@@ -540,20 +541,22 @@ def oob_error(spark: SparkSession, folder: str, n_trees: int = 100) -> DataFrame
 
 
 def regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted trees of catalog spending (depth 4, 100 rounds, minimum split gain); RMSE per fold."""
+    """Second-order boosted trees of catalog spending (depth 4, 100 rounds); RMSE per fold.
+
+    Spending is mostly noise, so leaves are shrunk as if 60 more rows had no residual,
+    and a split must reduce the squared error by three times its variance.
+    """
     data = with_features(buyers(prospects(spark, folder))) \
-        .withColumn("fold", F.pmod(hash_u32(42, F.col(ID)), F.lit(5)).cast("int")).cache()
-    from concurrent.futures import ThreadPoolExecutor
+        .select(F.pmod(hash_u32(42, F.col(ID)), F.lit(5)).cast("int").alias("fold"), "spending", vector_to_array("features").alias("x"))
+    sums = data.groupBy("fold").agg(F.count("spending"), F.sum("spending"), F.sum(F.col("spending") ** 2)).collect()
 
-    def one(f):
-        m = GBTRegressor(labelCol="spending", maxIter=100, maxDepth=4, stepSize=0.1, minInfoGain=1.0,
-                         seed=42).fit(data.filter(F.col("fold") != f))
-        r = metrics.rmse(m.transform(data.filter(F.col("fold") == f)), F.col("spending"), F.col("prediction"))
-        return (f, float(r))
+    def variance(held: int) -> float:
+        n, total, squares = np.sum([r[1:] for r in sums if r[0] != held] or [(1, 0, 0)], axis=0)
+        return squares / n - (total / n) ** 2
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        rows = list(pool.map(one, range(5)))
-    return spark.createDataFrame(rows, "fold int, rmse double")
+    models = [Booster(depth=4, rate=0.05, penalty=60.0, min_gain=1.5 * variance(f), held=(f,)) for f in range(5)]
+    error = F.col("spending") - F.col("margins")[F.col("fold")]
+    return boost(data, "x", "spending", models, 100, "fold").groupBy("fold").agg(F.sqrt(F.avg(error ** 2)).alias("rmse"))
 
 
 def feature_elimination(spark: SparkSession, folder: str, sizes=(1, 2, 4, 8),

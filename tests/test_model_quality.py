@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from augur.plans import bikes, ratings, sensors
+from augur.plans import bikes, prospects, ratings, sensors
 
 
 def _rmse(predicted, actual):
@@ -38,13 +39,17 @@ def test_boosted_activities_are_mostly_right(spark, medium):
     assert found.agg(F.avg((F.col("predicted") == F.col("activity")).cast("int"))).first()[0] >= 0.85
 
 
-def test_codings_are_compared_on_finished_models(spark, small, monkeypatch):
-    boosted, asked = bikes._gbt, []
+def test_codings_share_folds_and_settings(spark, small):
+    found = {r.coding: r for r in bikes.encoding_comparison(spark, small, rounds=5).collect()}
+    assert set(found) == {"integer", "category", "dummy"}
+    assert len({round(r.cv_sse / r.cv_rmse ** 2) for r in found.values()}) == 1
 
-    def one_round(rounds=boosted().getMaxIter(), **settings):
-        asked.append(rounds)
-        return boosted(rounds=1, **settings)  # the test needs the count asked for, not the models
 
-    monkeypatch.setattr(bikes, "_gbt", one_round)
-    bikes.encoding_comparison(spark, small)
-    assert asked and set(asked) == {boosted().getMaxIter()}
+def test_boosted_spending_beats_the_mean_in_every_fold(spark, medium):
+    fold = F.pmod(prospects.hash_u32(42, F.col("prospect_id")), F.lit(5)).cast("int").alias("fold")
+    spent = [tuple(r) for r in prospects.buyers(prospects.prospects(spark, medium)).select(fold, "spending").collect()]
+    found = prospects.regularized_boosting(spark, medium).collect()
+    assert len(found) == 5
+    for r in found:
+        mean = np.mean([y for f, y in spent if f != r.fold])
+        assert r.rmse < np.sqrt(np.mean([(y - mean) ** 2 for f, y in spent if f == r.fold]))
