@@ -5,8 +5,8 @@ built in independent groups. A first pass over the texts counts how many suffixe
 start with each word pair. Prefixes of two words, or of three where a pair alone
 starts more suffixes than a group may hold, are then spread over groups of
 bounded size. Every word position sends one suffix to the group of its prefix; a
-group sorts its suffixes, walks them depth first, and the total of the leaves
-below a node is the count of its phrase.
+group sorts its suffixes, walks them depth first, prefix by prefix, and the total
+of the leaves below a node is the count of its phrase.
 
 A suffix ends early where the next pair is too rare for any phrase to go on. Rare
 pairs are told apart by a bitmap of fixed size, which takes a few of them for
@@ -16,6 +16,7 @@ frequent; that costs some work and changes no count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghijk
 #: Stands between pieces; no UTF-8 text holds this byte.
 _BREAK = b"\xff"
 _CHUNK_BYTES = 4 << 20
+_HALF = np.uint64(32)
+_UPPER = np.uint64(0xFFFFFFFF << 32)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -57,11 +60,14 @@ def _split(texts: dict[str, list[bytes]]) -> Iterator[tuple[str, list[bytes]]]:
 
 
 def _pairs(lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word, of each word with the next one, and which pairs lie within a piece."""
+    """Hash of each word, 0 for breaks; of each word with the next one; and which pairs lie within a piece.
+
+    A pair is made of the upper halves of its words' hashes.
+    """
     hashes = hash_words(words)
     real = hashes != hash_words([_BREAK])[0]
-    seed = mixed(hash_words([lang.encode()]))[0]
-    return hashes, mixed(mixed(hashes[:-1] + seed) + hashes[1:]), real[:-1] & real[1:]
+    hashes = np.where(real, mixed(hashes + hash_words([lang.encode()])[0]), 0)
+    return hashes, hashes[:-1] & _UPPER | hashes[1:] >> _HALF, real[:-1] & real[1:]
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,23 +77,44 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["pair", "n"])
 
 
-def _bitmaps(texts: DataFrame, least: int, group_size: int, bits: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Which pairs occur ``least`` times, which start more than ``group_size`` suffixes, and how many the former start."""
-    sizes = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    slot = F.col("pair").bitwiseAND(F.lit((1 << bits) - 1))
-    bit = F.expr("shiftleft(1L, cast(pair & 63 as int))")
-    cells = sizes.filter(F.col("n") >= least).groupBy(F.shiftright(slot, 6).alias("cell")).agg(
-        F.bit_or(bit).alias("frequent"), F.bit_or(F.when(F.col("n") > group_size, bit).otherwise(0)).alias("large"),
-        F.sum("n").alias("n")).toArrow()  # at most 2 ** bits / 64 rows
-    at = cells["cell"].to_numpy()
-    frequent, large = np.zeros((2, 1 << (bits - 6)), np.int64)
-    frequent[at], large[at] = cells["frequent"].to_numpy(), cells["large"].to_numpy()
-    return frequent, large, int(cells["n"].to_numpy().sum())
+@dataclass(frozen=True)
+class _Bitmaps:
+    """Sets of hashes, of which a few others may seem to be members."""
+
+    frequent: np.ndarray
+    large: np.ndarray
+    words: np.ndarray
+
+    @staticmethod
+    def _has(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        slots = slots & np.uint64(64 * len(bitmap) - 1)
+        return bitmap[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
 
+    def is_frequent(self, pairs: np.ndarray) -> np.ndarray:
+        return self._has(self.frequent, pairs ^ pairs >> np.uint64(29))
 
-def _holds(bitmap: np.ndarray, pairs: np.ndarray, bits: int) -> np.ndarray:
-    cells = bitmap[((pairs & np.uint64((1 << bits) - 1)) >> np.uint64(6)).astype(np.int64)]
-    return (cells.view(np.uint64) >> (pairs & np.uint64(63))) & np.uint64(1) == 1
+    def is_large(self, pairs: np.ndarray) -> np.ndarray:
+        return self._has(self.large, pairs ^ pairs >> np.uint64(29))
+
+    def in_phrases(self, hashes: np.ndarray) -> np.ndarray:
+        return self._has(self.words, hashes >> _HALF)
+
+
+def _bitmaps(texts: DataFrame, least: int, group_size: int, bits: int) -> tuple[_Bitmaps, int]:
+    """Pairs that occur ``least`` times, those of more than ``group_size`` occurrences, their words, and how often they occur."""
+    pair = F.col("pair")
+    sizes = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    slots = F.array(pair.bitwiseXOR(F.shiftrightunsigned(pair, 29)), F.shiftrightunsigned(pair, 32), pair)
+    marked = sizes.filter(F.col("n") >= least).select("n", F.posexplode(slots).alias("at", "slot")) \
+        .select("n", (F.col("at") > 0).alias("word"), F.col("slot").bitwiseAND(F.lit((1 << bits) - 1)).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    cells = marked.groupBy("word", F.shiftright("slot", 6).alias("cell")).agg(
+        F.bit_or(bit).alias("all"), F.bit_or(F.when(F.col("n") > group_size, bit).otherwise(0)).alias("large"),
+        F.sum("n").alias("n")).toArrow()  # at most 2 ** bits / 32 rows
+    word, at, held, large, n = (cells[c].to_numpy() for c in ("word", "cell", "all", "large", "n"))
+    maps = np.zeros((3, 1 << (bits - 6)), np.int64)
+    maps[0, at[~word]], maps[1, at[~word]], maps[2, at[word]] = held[~word], large[~word], held[word]
+    return _Bitmaps(*maps.view(np.uint64)), int(n[~word].sum())
 
 
 def _subtrees(most_words: int, least: int):
@@ -141,7 +168,8 @@ def phrase_counts(docs: DataFrame, most_words: int = 4, least: int = 30, group_s
                   lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """Occurrences ``n`` of each word, and of each phrase that occurs ``least`` times, per ``lang``.
 
-    Returns ``lang``, ``phrase`` (words joined by blanks), ``words`` and ``n``. A-Z
+    Returns ``lang``, ``phrase`` (words joined by blanks), ``words`` and ``n``. Words
+    that are in no such phrase are counted together, as an empty word. A-Z
     are lower-cased; phrases do not reach over ``.,;:!?`` or line ends; overlapping
     occurrences all count. A null language is ``und``; null and empty texts have no
     words. Repeated rows count again. ``group_size`` bounds the suffixes that one
@@ -149,39 +177,38 @@ def phrase_counts(docs: DataFrame, most_words: int = 4, least: int = 30, group_s
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    frequent, large, total = _bitmaps(texts, least, group_size, bits)
-    shared = spark.sparkContext.broadcast((frequent, large))
+    bitmaps, total = _bitmaps(texts, least, group_size, bits)
+    shared = spark.sparkContext.broadcast(bitmaps)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, large = shared.value
+        known = shared.value
         for lang, words in _chunks(batches):
             hashes, pairs, inside = _pairs(lang, words)
-            onward = np.concatenate([inside & _holds(frequent, pairs, bits), np.zeros(most_words, bool)])
-            heavy = np.append(_holds(large, pairs, bits), False)
-            end = np.arange(len(words))
-            keys, prefixes = mixed(hashes), mixed(hashes)
+            onward = np.concatenate([inside & known.is_frequent(pairs), np.zeros(most_words, bool)])
+            large = np.append(known.is_large(pairs), False)
+            rest = (hashes != 0) & ~known.in_phrases(hashes)
+            keys = np.where(rest, np.uint64(1), hashes)
+            prefixes, size = keys.copy(), np.ones(len(words), np.int64)
             going = np.ones(len(words), bool)
             for depth in range(2, most_words + 1):
-                going = going & onward[depth - 2:depth - 2 + len(words)]
+                going &= onward[depth - 2:depth - 2 + len(words)]
                 at = np.flatnonzero(going)
-                keys[at] = mixed(keys[at] + hashes[at + depth - 1])
+                keys[at] = mixed(mixed(keys[at]) + hashes[at + depth - 1])
                 if depth <= 3:
-                    split = at if depth == 2 else at[heavy[at]]
+                    split = at if depth == 2 else at[large[at]]
                     prefixes[split] = keys[split]
-                end[at] += 1
-            keys[hashes == hash_words([_BREAK])[0]] = 0
+                size[at] = depth
             found, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            if len(found) and found[0] == 0:
-                first, counts = first[1:], counts[1:]
-            ends = end[first] + 1
-            leaves = [b" ".join(words[a:b]) + b" " for a, b in zip(first.tolist(), ends.tolist(), strict=True)]
+            first, counts = first[found != 0], counts[found != 0]
+            leaves = [b" " if other else b" ".join(words[at:at + n]) + b" "
+                      for at, n, other in zip(first.tolist(), size[first].tolist(), rest[first].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(prefixes[first].view(np.int64)), pa.array([lang] * len(leaves), pa.string()),
                  pa.array(leaves, pa.binary()), pa.array(counts.astype(np.int64))], ["prefix", "lang", "suffix", "n"])
 
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // group_size))
     parts = texts.mapInArrow(suffixes, "prefix long, lang string, suffix binary, n long") \
-        .repartition(groups, "prefix").select("lang", "suffix", "n").sortWithinPartitions("lang", "suffix") \
+        .repartition(groups, "prefix").sortWithinPartitions("prefix", "lang", "suffix") \
         .mapInArrow(_subtrees(most_words, least), "lang string, phrase string, words int, n long")
     return parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")) \
         .filter((F.col("words") == 1) | (F.col("n") >= least))

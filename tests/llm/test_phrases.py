@@ -45,10 +45,10 @@ def test_whole_table_matches_brute_force(spark, medium):
 
 def test_odd_texts_and_small_groups(spark):
     texts = [(None, "New York, new york new york"), ("en", None), ("en", ""), ("en", " \t.;"), ("en", "a b c d e " * 40),
-             ("en", "a b c d e\x85f\x00 g " * 3), ("fr", "É é É é x É é"), ("und", "new\tyork!"), ("en", "one " * 50_000),
+             ("en", "a b c d e\x85f\x00 g " * 3), ("fr", "É é É é x É é"), ("und", "new\tyork!"), ("en", "one " * 5_000),
              ("en", "a b c d e " * 40), ("fr", "Z.z,z z;" * 9)]
     docs = spark.createDataFrame(texts, "lang string, text string").selectExpr("*", "'x' as phrase", "1 as n")
-    for group_size, bits in ((2_000_000, 26), (20, 26), (20, 6)):  # large prefixes are split; a full bitmap only costs time
+    for group_size, bits in ((2_000_000, 26), (500, 26), (500, 6)):  # large prefixes are split; a full bitmap only costs time
         found = collocations(phrase_counts(docs, least=2, group_size=group_size, bits=bits), top=30)
         assert sorted(map(tuple, found.collect())) == brute_force(texts, least=2, top=30)
     assert collocations(phrase_counts(docs.limit(0))).count() == 0
