@@ -31,8 +31,9 @@ _SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 #: Values of a text, each from 0 to 1,000; large ones are suspicious.
 RULES = ("symbols", "repeated lines", "repeated words", "long words", "short words", "capitals", "marks", "bad words")
-#: Shares of good documents that a single rule may reject, from the loosest step to the strictest.
-LADDER = (0.0, 0.0002, 0.0005, 0.001, 0.0015, 0.002, 0.003, 0.005, 0.0075, 0.01, 0.015, 0.02)
+#: From the loosest step to the strictest: the share of good documents whose values may lie above a rule's limit, and
+#: how far the limit then moves up. The first steps lie beyond all values seen, so that small languages have safe ones.
+LADDER = ((0, 2), (0, 1.5), (0, 1.25), (0, 1.1), (0, 1), (0.0005, 1), (0.001, 1), (0.002, 1), (0.003, 1), (0.005, 1), (0.01, 1), (0.02, 1))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -122,7 +123,8 @@ def _ladder(good: DataFrame) -> DataFrame:
     tails = good.select("lang", F.posexplode("values").alias("rule", "value")).groupBy("lang", "rule", "value").count() \
         .withColumn("above", F.expr("sum(count) over (partition by lang, rule order by value desc)")) \
         .withColumn("of", F.expr("sum(count) over (partition by lang, rule)"))  # at most 1,001 values a rule
-    limits = [F.max(F.when(F.col("above") > F.col("of") * share, F.col("value"))).alias(f"s{n}") for n, share in enumerate(LADDER)]
+    limits = [F.ceil(F.max(F.when(F.col("above") > F.col("of") * share, F.col("value"))) * F.lit(float(stretch))).alias(f"s{n}")
+              for n, (share, stretch) in enumerate(LADDER)]
     return tails.groupBy("lang", "rule").agg(*limits).groupBy("lang") \
         .agg(F.array_sort(F.collect_list(F.struct("rule", F.array(*[f"s{n}" for n in range(len(LADDER))]).alias("steps")))).alias("rules")) \
         .select("lang", F.array(*[F.transform("rules", lambda r, n=n: r["steps"][n]) for n in range(len(LADDER))]).alias("ladder"))
@@ -169,7 +171,8 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float =
     """
     spark = docs.sparkSession
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    rated = labels.select("doc_id", good.alias("good"), F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("part")).dropna()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    rated = labels.select("doc_id", good.alias("good"), F.when(draw < 2, 0).when(draw < 6, 1).otherwise(2).alias("part")).dropna()
     texts = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("lang"), "text")
     bad = spark.sparkContext.broadcast(bad_terms(texts, rated.filter("part = 0")))
 
