@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from augur.functions.hashing import hash_u32
 from augur.models.common import assemble
+from augur.models.lasso import walk_forward_lasso
 from augur.models.linear import moments, ols
 from augur.operators import metrics
 from augur.operators.ordering import row_ordinal as _row_ordinal, slice_rows as _slice, with_position
@@ -217,3 +218,55 @@ def player_points_backtest(spark: SparkSession, folder: str, window: int = 30) -
     return walk_forward_ols(model_rows(games(spark, folder)), "game_date", Y, XS, window)
 
 
+
+
+# ---------------------------------------------------------------- form before each game
+
+FORM = {"points": Y, "rebounds": "rebounds_y_var", "minutes": "minutes"}
+
+
+def player_form_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's latest and last-five results before every appearance, from played games only."""
+    return with_form(games(spark, folder)).select(ID, "n_prior", *[f"{c}_prev" for c in FORM], *[f"{c}_avg5" for c in FORM])
+
+
+def with_form(df: DataFrame) -> DataFrame:
+    """``df`` with the form features. A player's form after each played game is carried to the appearances that follow."""
+    order = [F.col("game_date"), F.col(ID)]
+    last_five = Window.partitionBy("player_id", "game_played").orderBy(*order).rowsBetween(-4, 0)
+    before = Window.partitionBy("player_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    after = F.struct(*[F.col(c).alias(f"{name}_prev") for name, c in FORM.items()],
+                     *[F.avg(c).over(last_five).alias(f"{name}_avg5") for name, c in FORM.items()])
+    return df.repartition("player_id").withColumn("after", F.when(F.col("game_played"), after)) \
+        .withColumn("n_prior", F.count("after").over(before)) \
+        .withColumn("form", F.last("after", ignorenulls=True).over(before)).select(*df.columns, "n_prior", "form.*")
+
+
+PLAYER_FORM_FEATURES_SQL = """
+WITH prior AS (
+  SELECT g.appearance_id, p.appearance_id AS prior_id, p.points_y_var AS points, p.rebounds_y_var AS rebounds, p.minutes,
+         row_number() OVER (PARTITION BY g.appearance_id ORDER BY p.game_date DESC, p.appearance_id DESC) AS back
+  FROM player_games g LEFT JOIN player_games p ON p.player_id = g.player_id AND p.game_played
+   AND (p.game_date < g.game_date OR (p.game_date = g.game_date AND p.appearance_id < g.appearance_id)))
+SELECT appearance_id, count(prior_id) AS n_prior, max(points) FILTER (back = 1) AS points_prev,
+       max(rebounds) FILTER (back = 1) AS rebounds_prev, max(minutes) FILTER (back = 1) AS minutes_prev,
+       avg(points) FILTER (back <= 5) AS points_avg5, avg(rebounds) FILTER (back <= 5) AS rebounds_avg5,
+       avg(minutes) FILTER (back <= 5) AS minutes_avg5
+FROM prior GROUP BY appearance_id
+"""
+
+FORM_XS = ["opp_points_stat_prev", *[f"{c}_prev" for c in FORM], *[f"{c}_avg5" for c in FORM]]
+
+
+def player_points_lasso_backtest(spark: SparkSession, folder: str, window: int = 570,
+                                 penalties: tuple[float, ...] = (1.0, 0.1, 0.01, 0.001)) -> DataFrame:
+    """Daily errors of a lasso points model trained on the last 570 game dates, per penalty, and the best penalty."""
+    rows = with_form(games(spark, folder)).filter("game_played").select("game_date", Y, *FORM_XS)
+    for c in (Y, *FORM_XS):
+        rows = rows.filter(F.col(c).isNotNull() & ~F.isnan(c))
+    found = walk_forward_lasso(rows, "game_date", Y, FORM_XS, window, penalties)
+    means = {p: float(np.mean([r[3] for r in found if r[0] == p])) for p in {r[0] for r in found}}
+    best = min(means, key=lambda p: (means[p], -p), default=None)
+    totals = [(p, None, sum(r[2] for r in found if r[0] == p), mean) for p, mean in means.items()]
+    return spark.createDataFrame([(*r, r[0] == best) for r in (*found, *totals)],
+                                 "lambda double, game_date date, n bigint, rmse double, best boolean")
