@@ -252,7 +252,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, index: Index |
     length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     copies = Window.partitionBy("vector").orderBy("id")
     rows = reliable_checkpoint(rows.filter(F.size("vector") == length).withColumn("copy", F.dense_rank().over(copies))
-                               .filter(F.col("copy") <= k + 1).select("id", "vector"))
+                               .filter(F.col("copy") <= k + 1).select("id", "vector").distinct())
     asked = asked.filter(F.size("vector") == length)
     found = _search(rows, asked, index or fit(rows, asked, k), k)
     return found.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")).alias("place", "hit")) \

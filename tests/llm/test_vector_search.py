@@ -54,3 +54,10 @@ def test_odd_vectors(spark):
     few = df.filter("vec_id >= 100")
     assert by_query(nearest(few, few).collect()) == {100: [(108, -3.0)], 108: [(100, -3.0)]}
     assert nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_a_row_repeated_more_often_than_k_counts_once(spark):
+    rows = [(n, [1.0, n / 100]) for n in range(1, 40)] + [(99, [5.0, 5.0])] * 30
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.filter("vec_id = 1"), 20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [99, *range(39, 20, -1)]
