@@ -26,12 +26,14 @@ _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
 class _Hashes(dict):
-    """Feature number of a token, remembered while few are held."""
+    """Feature number of a token; short tokens are remembered while few are held, in some 15 MB."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        found = self[token] = zlib.crc32(token.encode("utf-8", "surrogatepass")) % BUCKETS
+        found = zlib.crc32(token.encode("utf-8", "surrogatepass")) % BUCKETS
+        if len(token) <= 64:
+            if len(self) >= 100_000:
+                self.clear()
+            self[token] = found
         return found
 
 

@@ -26,7 +26,7 @@ class WordTokens(dict):
     it holds ``limit`` chunks, which changes only the speed.
     """
 
-    def __init__(self, definition: str, limit: int = 600_000):
+    def __init__(self, definition: str, limit: int = 150_000):
         from tokenizers import Tokenizer
 
         super().__init__({"": b""})

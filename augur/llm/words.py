@@ -9,12 +9,14 @@ import xxhash
 
 
 class _WordHashes(dict):
-    """64-bit hash of a word, remembered while few are held."""
+    """64-bit hash of a word; short words are remembered while few are held, in some 15 MB."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        found = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 64:
+            if len(self) >= 100_000:
+                self.clear()
+            self[word] = found
         return found
 
 
