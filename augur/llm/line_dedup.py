@@ -97,31 +97,39 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 5, id_c
     A null or empty text is one empty line and comes back as the empty text.
     Rows that repeat an id count as documents of their own, and all rows with
     the largest id keep the line; a null id is smaller than any other. No rows
-    give no rows.
+    give no rows. Further columns may have any name.
     """
+    kept = [c for c in docs.columns if c not in ("lines_before", "lines_dropped")]
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # Rows that repeat an id may have other texts, whose lines stand elsewhere.
+    rows = docs.select(F.struct(*[c for c in kept if c != text_col]).alias("row"), text.alias("text"),
+                       F.col(id_col).alias("doc"), F.xxhash64(text).alias("digest"))
     hot = runs.lines().filter(F.col("docs") >= min_docs).select("line", "last_doc")
-    lines = _documents_lines(docs, id_col, text_col, runs.min_chars)
+    lines = rows.select("doc", "digest", F.posexplode(_hashed(line_keys(F.col("text")), runs.min_chars)).alias("place", "hash")) \
+        .filter(F.col("hash").isNotNull()).select("doc", "digest", "place", F.unhex("hash").alias("line"))
     # The lines to remove are those that an anti-join with the runs would not keep.
     removed = lines.join(hot, "line").filter(~F.col("doc").eqNullSafe(F.col("last_doc"))) \
-        .groupBy("doc").agg(F.collect_set(F.hex("line")).alias("removed")) \
-        .select(F.struct("doc").alias("_key"), F.transform("removed", F.lower).alias("_removed"))
-    kept_columns = [c for c in docs.columns if c not in ("lines_before", "lines_dropped")]
-    keyed = docs.select(*kept_columns, F.struct(F.col(id_col).alias("doc")).alias("_key"))
-    found = keyed.join(removed, "_key", "left")
-    text = F.col(text_col)
-    marked = F.arrays_zip(_split(text).alias("line"), _hashed(line_keys(text), runs.min_chars).alias("hash"))
-    left = F.filter(marked, lambda x: x["hash"].isNull() | ~F.array_contains(F.col("_removed"), x["hash"]))
-    found = found.withColumn("_left", F.when(F.col("_removed").isNotNull(), F.transform(left, lambda x: x["line"])))
-    before = F.size(_split(text))
-    return found.select(
-        *[F.when(F.col("_left").isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join("_left", "\n"))
-          .alias(c) if c == text_col else F.col(c) for c in kept_columns],
-        before.cast("long").alias("lines_before"),
-        F.when(F.col("_left").isNull(), 0).otherwise(before - F.size("_left")).cast("long").alias("lines_dropped"))
+        .groupBy(F.col("doc").alias("holder"), F.col("digest").alias("holder_digest")) \
+        .agg(F.sort_array(F.collect_set("place")).alias("removed"))
+    same = F.col("doc").eqNullSafe(F.col("holder")) & (F.col("digest") == F.col("holder_digest"))
+    found = rows.join(removed, same, "left").withColumn("lines_before", F.size(_split(F.col("text"))).cast("long"))
+    # A flag for each line, put together from the stretches between removed lines, so that long texts take linear time.
+    stretches = F.arrays_zip(F.concat(F.array(F.lit(-1)), "removed").alias("after"),
+                             F.concat("removed", F.array(F.col("lines_before").cast("int"))).alias("until"))
+    stays = F.flatten(F.transform(stretches, lambda x: F.concat(
+        F.array_repeat(F.lit(True), x["until"] - x["after"] - 1), F.array(F.lit(False)))))  # one flag too many
+    left = F.filter(F.arrays_zip(_split(F.col("text")).alias("line"), stays.alias("stays")), lambda x: x["stays"])
+    rest = F.when(F.col("removed").isNull(), F.col("text")) \
+        .otherwise(F.array_join(F.transform(left, lambda x: x["line"]), "\n"))
+    return found.select(*[rest.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept], "lines_before",
+                        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("lines_dropped"))
 
 
 def clean_lines(docs: DataFrame, batches: int = 2, min_docs: int = 5) -> DataFrame:
-    """Add a table of documents to new runs, batch by batch, and clean all of it."""
+    """Add a table of documents to new runs, batch by batch, and clean all of it.
+
+    Nulls, repeated rows, ties, empty tables and further columns are treated as in :func:`drop_repeated_lines`.
+    """
     spark = docs.sparkSession
     runs = LineRuns(spark, scratch_path(spark, "line-runs"), fanout=2)
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))

@@ -78,11 +78,11 @@ ADDED = ("source_size", "target", "taken", "passes")
 
 
 def _placed(docs: DataFrame, weights: Sequence[Weight] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-            slices: int = 1024, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size") -> DataFrame:
-    """``docs`` with the columns of the mix, ``_order`` within their source and ``_first`` position."""
-    size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
-    order = F.xxhash64(F.col(id_col), F.lit("training order"))
-    keyed = docs.drop(*ADDED).withColumns({"_source": F.struct(F.col(source_col).alias("source")), "_size": size,
+            slices: int = 1024) -> DataFrame:
+    """``docs`` (``row``, ``doc_id``, ``source``, ``size``) with the columns of the mix, ``_order`` within their source and ``_first`` position."""
+    size = F.coalesce(F.col("size"), F.lit(0)).cast("long")
+    order = F.xxhash64(F.col("doc_id"), F.lit("training order"))
+    keyed = docs.withColumns({"_source": F.struct("source"), "_size": size,
                                            "_order": order}) \
         .withColumn("_slice", F.pmod(F.shiftrightunsigned("_order", 40), F.lit(slices)))
     # A table of sources times slices, however many documents there are.
@@ -92,7 +92,7 @@ def _placed(docs: DataFrame, weights: Sequence[Weight] = WEIGHTS, share: float =
     earlier = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_source", "_slice", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")) \
         .join(sources.select(F.struct("source").alias("_source"), "source_size", "target", "rise"), "_source")
-    within = Window.partitionBy("_source", "_slice").orderBy("_order", id_col, "_size") \
+    within = Window.partitionBy("_source", "_slice").orderBy("_order", "doc_id", "_size") \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = keyed.join(starts, ["_source", "_slice"]) \
         .withColumn("_at", F.col("_start") + F.coalesce(F.sum("_size").over(within), F.lit(0)))
@@ -121,7 +121,9 @@ def training_documents(docs: DataFrame, text_col: str = "text", **options) -> Da
     """The mix itself: the rows of ``docs`` in training order, once for each time they are taken.
 
     The last document of a source is taken whole if at least half of it is due.
-    Documents without words are not taken. ``options`` are those of :func:`mix`.
+    Documents without words, null texts among them, are not taken. ``options`` are
+    those of :func:`mix`, as is the treatment of null sources, repeated rows, empty
+    tables and further columns.
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", words(F.col(text_col)).alias("size"))
     taken = _placed(rows, **options).withColumn("_pass", F.explode("passes")) \
@@ -129,7 +131,7 @@ def training_documents(docs: DataFrame, text_col: str = "text", **options) -> Da
     return _in_order(taken.select("row", "_position", "_order"), "_position").select("row.*")
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size", **options) -> DataFrame:
     """Give every document its training positions, in training order.
 
     Adds ``source_size``, ``target`` (its source's), ``taken`` (words of the
@@ -138,14 +140,16 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     of a source can be taken in part, so each source meets its target to a word.
 
     ``options``: ``weights``, the ``share`` of all words to take, how often a
-    source may be repeated at ``most``, ``slices`` of a source, and the names of
-    the columns ``id_col``, ``source_col`` and ``size_col``.
+    source may be repeated at ``most``, and ``slices`` of a source.
 
     A null source is one of its own, the last; a null size counts as 0. Repeated
     rows are documents of their own. Columns with the names of the added ones are
-    replaced. No rows give no rows.
+    replaced; others may have any name. No rows give no rows.
     """
-    return _in_order(_placed(docs, **options), "_first").select(*[c for c in docs.columns if c not in ADDED], *ADDED)
+    kept = [c for c in docs.columns if c not in ADDED]
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                       F.col(size_col).alias("size"))
+    return _in_order(_placed(rows, **options), "_first").select(*[F.col("row")[c].alias(c) for c in kept], *ADDED)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

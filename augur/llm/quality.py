@@ -127,7 +127,8 @@ def train_grades(docs: DataFrame, ratings: DataFrame, most_rows: int = 16_000, i
 def with_grades(docs: DataFrame, model: GradeModel, text_col: str = "text") -> DataFrame:
     """Add ``expected_grade`` and ``top_grade_probability`` to every document.
 
-    A null text counts as empty. Columns with these names are replaced.
+    A null text counts as empty. Columns with these names are replaced; others may
+    have any name. Equal texts get equal grades. No rows give no rows.
     """
     weights = model.weights
 
@@ -136,12 +137,14 @@ def with_grades(docs: DataFrame, model: GradeModel, text_col: str = "text") -> D
         return pd.Series([float(weights[features(text)].sum()) for text in texts], dtype="float64")
 
     def above(threshold: float) -> Column:
-        return 1 / (1 + F.exp(F.lit(float(threshold)) - F.col("_score")))
+        return 1 / (1 + F.exp(F.lit(float(threshold)) - F.col("score")))
 
     tails = [above(t) for t in model.thresholds]
-    return docs.withColumn("_score", F.greatest(F.lit(-500.0), F.least(F.lit(500.0), score(F.col(text_col))))) \
-        .withColumn("expected_grade", sum(tails[1:], tails[0])) \
-        .withColumn("top_grade_probability", tails[-1]).drop("_score")
+    kept = [c for c in docs.columns if c not in ("expected_grade", "top_grade_probability")]
+    scored = docs.select(F.struct(*kept).alias("row"), F.greatest(
+        F.lit(-500.0), F.least(F.lit(500.0), score(F.col(text_col)))).alias("score"))
+    return scored.select(*[F.col("row")[c].alias(c) for c in kept], sum(tails[1:], tails[0]).alias("expected_grade"),
+                         tails[-1].alias("top_grade_probability"))
 
 
 def document_grades(labels: DataFrame) -> DataFrame:
@@ -151,7 +154,11 @@ def document_grades(labels: DataFrame) -> DataFrame:
 
 
 def grade_documents(docs: DataFrame, training: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """Grade ``docs`` by a model of ``training`` and flag those to ``keep``: good with probability ``least``."""
+    """Grade ``docs`` by a model of ``training`` and flag those to ``keep``: good with probability ``least``.
+
+    Documents without a label only do not train the model. Null texts, repeated rows,
+    empty tables and further columns are treated as in :func:`with_grades`; a column ``keep`` is replaced.
+    """
     graded = with_grades(docs, train_grades(training, document_grades(labels)))
     return graded.withColumn("keep", F.col("top_grade_probability") >= least)
 

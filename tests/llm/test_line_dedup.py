@@ -62,3 +62,21 @@ def test_compaction_keeps_the_totals(spark, tmp_path):
         runs.add(spark.createDataFrame([(n, f"{line}\nonly in number {n}, {'x' * 40}")], "doc_id long, text string"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert sorted(r.docs for r in runs.lines().collect()) == [1, 1, 1, 1, 1, 5]
+
+
+def test_further_columns_may_have_any_name(spark):
+    line = "The same long sentence stands in every one of these documents."
+    names = ["row", "removed", "digest", "doc", "holder", "_key", "_left", "line", "stays"]
+    docs = spark.createDataFrame([(n, f"{line}\n{n}", *names) for n in range(6)], ["doc_id", "text", *names])
+    out = clean_lines(docs).collect()
+    assert all(list(r[2:-2]) == names for r in out)
+    assert sorted(r.text for r in out) == ["0", "1", "2", "3", "4", f"{line}\n5"]
+
+
+def test_texts_of_many_lines(spark):
+    many = [f"line {n} of a very long text, which other documents repeat" for n in range(30_000)]
+    docs = spark.createDataFrame([(n, "\n".join(many[:15_000] + [str(n)] * 15_000 + many[15_000:])) for n in range(5)],
+                                 "doc_id long, text string")
+    out = {r.doc_id: (r.lines_dropped, r.text) for r in clean_lines(docs).collect()}
+    assert all(out[n] == (30_000, "\n".join([str(n)] * 15_000)) for n in range(4))
+    assert out[4][0] == 0

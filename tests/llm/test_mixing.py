@@ -71,3 +71,9 @@ def test_odd_rows(spark):
     assert sorted((r.size, r.source or "") for r in out) == [(0, "s"), (0, "s"), (0, "t"), (2, ""), (2, ""), (90_000, "u")]
     assert all(r.taken <= 2 * r.size for r in out)
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_further_columns_may_have_any_name(spark):
+    names = ["row", "_source", "_size", "_order", "_slice", "_at", "_first", "rise"]
+    docs = spark.createDataFrame([(n, "a", 10, *names) for n in range(4)], ["doc_id", "source", "size", *names])
+    assert [list(r[3:3 + len(names)]) for r in mix(docs).collect()] == [names] * 4

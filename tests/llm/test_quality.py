@@ -43,3 +43,5 @@ def test_odd_rows(spark):
     assert grade_documents(docs.limit(0), docs.limit(0), labels.limit(0)).count() == 0
     model = fit_grades([], np.array([], int))
     assert with_grades(docs, model).count() == 3 and len(features(None)) > 0
+    named = with_grades(docs.selectExpr("doc_id", "text", "'a' AS score", "'b' AS row", "'c' AS _score"), model)
+    assert {(r.score, r.row, r._score) for r in named.collect()} == {("a", "b", "c")}
