@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -503,17 +504,21 @@ def cv_penalty(train: DataFrame, alpha: float, grid=(0.1, 0.02, 0.004, 0.0008))
     return float(grid[best])
 
 
-def classification_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Depth-6 tree of default with dependents as a category; holdout class and probability."""
-    from pyspark.ml.feature import StringIndexer
+def tree_features(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str], int]:
+    """Applicants for a single tree, with dependents as a category: rows, feature columns and bins to use."""
     df = loans(spark, folder)
     data, cols = prepared(df.withColumn("dependents_level", F.coalesce(F.col("dependents").cast("string"), F.lit("NA"))))
     levels = StringIndexer(inputCol="dependents_level", outputCol="dep_idx", stringOrderType="alphabetAsc",
                            handleInvalid="keep").fit(data.filter(~F.col("holdout")))
-    data = levels.transform(data)
     tcols = [c for c in cols if c not in ("dependents", "dependents_missing")] + ["dep_idx"]
-    data = assemble(data.drop("features"), tcols).cache()
-    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, maxBins=max(64, len(levels.labels) + 1), seed=42) \
+    return levels.transform(data).drop("features"), tcols, max(64, len(levels.labels) + 1)
+
+
+def classification_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth-6 tree of default with dependents as a category; holdout class and probability."""
+    data, cols, bins = tree_features(spark, folder)
+    data = assemble(data, cols).cache()
+    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, maxBins=bins, seed=42) \
         .fit(data.filter(~F.col("holdout")))
     return model.transform(data.filter(F.col("holdout"))).select(
         ID, p_one().alias("p_default"), (p_one() > 0.5).alias("predicted"))
@@ -612,6 +617,6 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
 def tree_cv_table(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated error of each pruning level of a default classification tree."""
     from augur.models.trees import classification_cv_table
-    data, cols = prepared(loans(spark, folder))
+    data, cols, bins = tree_features(spark, folder)
     data = data.withColumn("fold", F.pmod(hash_u32(42, F.col(ID)), F.lit(10)).cast("int"))
-    return classification_cv_table(data, cols, max_depth=6, min_leaf=20)
+    return classification_cv_table(data, cols, max_depth=6, min_leaf=20, max_bins=bins)

@@ -29,7 +29,7 @@ def customer_segment_tree(spark: SparkSession, folder: str) -> DataFrame:
     n_seg = d.select("seg").distinct().count()
     d = VectorIndexer(inputCol="raw", outputCol="features", maxCategories=max(n_seg, 2)).fit(d).transform(d) \
         .withColumn("label", F.col("spend")).cache()
-    model = DecisionTreeRegressor(maxDepth=4, minInstancesPerNode=20, maxBins=64, seed=42).fit(d)
+    model = DecisionTreeRegressor(maxDepth=4, minInstancesPerNode=20, maxBins=max(64, n_seg), seed=42).fit(d)
     leaf = leaf_expr(read_tree(model), [F.col(c) for c in feats]).cast("int")
     out = d.withColumn("leaf", leaf)
     means = out.groupBy("leaf").agg(F.avg("spend").alias("fitted"))
@@ -48,10 +48,9 @@ def document_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("holdout", F.col("quality").isNotNull() & (F.pmod(hash_u32(42, F.col("doc_id")), F.lit(5)) == 0)) \
         .withColumn("label", F.col("quality").cast("double"))
     train = d.filter(F.col("quality").isNotNull() & ~F.col("holdout"))
-    d = StringIndexer(inputCol="lang", outputCol="lang_idx", handleInvalid="keep", stringOrderType="alphabetAsc") \
-        .fit(train).transform(d)
-    d = assemble(d, ["n_chars", "distinct_share", "lang_idx"]).cache()
-    model = GBTClassifier(maxIter=40, maxDepth=3, stepSize=0.1, seed=42) \
+    levels = StringIndexer(inputCol="lang", outputCol="lang_idx", handleInvalid="keep", stringOrderType="alphabetAsc").fit(train)
+    d = assemble(levels.transform(d), ["n_chars", "distinct_share", "lang_idx"]).cache()
+    model = GBTClassifier(maxIter=40, maxDepth=3, stepSize=0.1, maxBins=max(32, len(levels.labels) + 1), seed=42) \
         .fit(d.filter(F.col("quality").isNotNull() & ~F.col("holdout")))
     return model.transform(d.filter(F.col("quality").isNull() | F.col("holdout"))) \
         .select("doc_id", p_one().alias("p_quality"), "holdout")
