@@ -191,6 +191,11 @@ def test_item_neighbours_match_brute_force_with_a_hot_movie(spark):
     assert len(split) == len(got) and np.isclose(split["sim"].sum(), got["sim"].sum())
 
 
+def test_similar_rows_are_searched_by_many_tasks(spark):
+    rows = spark.range(60).selectExpr("id", "array(cast(id % 5 as int)) AS idx", "array(1D) AS val").coalesce(1)
+    assert top_k_similar(rows, rows, 3, 5, "jaccard").rdd.getNumPartitions() >= 4
+
+
 def test_random_unseen_is_the_same_for_any_catalog_blocks(spark):
     from augur.operators.recommend import random_unseen
     films = spark.range(40).withColumnRenamed("id", "movie_id")
