@@ -191,6 +191,25 @@ def test_item_neighbours_match_brute_force_with_a_hot_movie(spark):
     assert len(split) == len(got) and np.isclose(split["sim"].sum(), got["sim"].sum())
 
 
+def test_more_rows_do_not_make_more_column_products(spark, monkeypatch):
+    from augur.operators import similarity
+    monkeypatch.setattr(similarity, "_PARTIAL_BYTES", 2 * 8 * 14 * 14)
+    rows = spark.range(400).selectExpr("id", "array(cast(id % 14 as int), cast((id + 3) % 14 as int)) AS idx", "array(1D, 2D) AS val")
+    found = similarity.top_k_similar_columns(rows, 3, 14, rows_per_part=10)
+    plan = found._jdf.queryExecution().toString()
+    assert "xxhash64(id#" in plan and ", 2)" in plan  # two parts, not forty
+    assert found.count() == 28
+
+
+def test_predictions_from_neighbours_leave_out_rated_movies(spark):
+    from augur.plans.ratings import _item_predictions
+    near = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25), (2, 1, 0.5), (4, 3, 1.0)], "movie_id long, neighbour_id long, sim double")
+    z = spark.createDataFrame([(7, 2, 1.0), (7, 3, -1.0), (8, 1, 2.0)], "user_id long, movie_id long, z double")
+    stats = spark.createDataFrame([(7, 3.0, 2.0), (8, 4.0, None)], "user_id long, mean_u double, sd_u double")
+    found = {(r.user_id, r.movie_id): r.pred for r in _item_predictions(z, near, stats).collect()}
+    assert found == {(7, 1): 3 + 2 * 0.25 / 0.75, (7, 4): 1.0, (8, 2): 4.0}
+
+
 def test_similar_rows_are_searched_by_many_tasks(spark):
     rows = spark.range(60).selectExpr("id", "array(cast(id % 5 as int)) AS idx", "array(1D) AS val").coalesce(1)
     assert top_k_similar(rows, rows, 3, 5, "jaccard").rdd.getNumPartitions() >= 4
