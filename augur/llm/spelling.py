@@ -117,9 +117,9 @@ def near_words(vocabulary: DataFrame, symbols: int = 8) -> DataFrame:
     path = scratch_path(spark, "reduced-words")
     vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n")) \
         .mapInArrow(with_keys("near", False), "near string, near_n long, key long").write.parquet(path)
-    # Read back, its size is known: Spark sends a small vocabulary to the neighbourhoods and shuffles a large one.
+    # A vocabulary of a few megabytes in a file takes many times that in a broadcast, which the driver builds.
     around = vocabulary.select("word").mapInArrow(with_keys("word", True), "word string, key long")
-    return around.join(spark.read.parquet(path), "key") \
+    return around.join(spark.read.parquet(path).hint("merge"), "key") \
         .filter(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
@@ -128,7 +128,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = reliable_checkpoint(forms.select("word", F.col("form").alias("root")))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = reliable_checkpoint(roots.join(onward, "root", "left")
+        moved = reliable_checkpoint(roots.join(onward.hint("merge"), "root", "left")
                                     .select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         roots = moved.select("word", "root")
         if moved.filter("moved").isEmpty():
@@ -151,8 +151,8 @@ def spelling_variants(counts: DataFrame, min_letters: int = 6, least: int = 5, r
     best = near_words(words, symbols).groupBy("word") \
         .agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     usual = -F.col("best.n") >= ratio * F.col("n")
-    found = reliable_checkpoint(words.join(best, "word", "left").select(
+    found = reliable_checkpoint(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(usual, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(usual, -F.col("best.n")).alias("form_n")))
-    return found.join(_roots(found.filter("form is not null")), "word", "left") \
+    return found.join(_roots(found.filter("form is not null")).hint("merge"), "word", "left") \
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -53,3 +53,11 @@ def test_odd_words(spark):
     long = spark.createDataFrame([("ab" * 1000, 9), ("ab" * 1000 + "c", 90)], "word string, n long")
     assert [r.n_near for r in spelling_variants(long).collect()] == [1, 1]
     assert near_words(spark.createDataFrame([("", 1), ("a", 1)], "word string, n long")).count() == 2
+
+
+def test_no_vocabulary_passes_through_the_driver(spark):
+    counts = spark.createDataFrame([("lantern", 90), ("lantrn", 6), ("lanterns", 7)], "word string, n long")
+    found = spelling_variants(counts, min_letters=6)
+    assert {(r.word, r.root) for r in found.collect()} == {("lantern", "lantern"), ("lantrn", "lantern"), ("lanterns", "lantern")}
+    for joined in (found, near_words(counts)):
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
