@@ -16,3 +16,10 @@ def test_grid_points_grow_in_the_same_passes(spark, small):
     rows, jobs = jobs_of(spark, "grid", lambda: bikes.grid_search(spark, small, rounds=3).collect())
     assert jobs < 2 * 3 * max(d for d, _ in bikes.GRID)
     assert [r.val_rmse for r in sorted(rows, key=lambda r: r["rank"])] == sorted(r.val_rmse for r in rows)
+
+
+def test_refit_leaves_test_rows_out(spark, small):
+    row, jobs = jobs_of(spark, "refit", lambda: bikes.refit_and_test(spark, small, rounds=3).first())
+    n = bikes.labelled(spark, small).count()
+    assert row.n_test == n - int(0.5 * n) - int(0.25 * n) and row.test_rmse > 0
+    assert jobs < 4 * 3 * max(d for d, _ in bikes.GRID)
