@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from augur.functions.hashing import hash_u32
@@ -505,15 +505,15 @@ def forecast_frame(spark: SparkSession, folder: str) -> DataFrame:
     return both
 
 
-def fit_forecast(both: DataFrame, train: DataFrame):
+def forecast(both: DataFrame, fitted: Column, rounds: int = 80) -> DataFrame:
+    """``rentals_hat`` of the rows that are not ``fitted``, from a log-scale boosted model of those that are."""
+    train = both.filter(fitted)
     station = train.groupBy("station_id").agg(F.avg(F.log1p("rentals")).alias("station_level"))
     glob = train.agg(F.avg(F.log1p("rentals"))).first()[0]
-    frame = both.join(station, "station_id", "left").fillna({"station_level": glob})
-    for c in FORECAST_FEATURES:
-        frame = frame.withColumn(c, F.col(c).cast("double"))
-    frame = assemble(frame, FORECAST_FEATURES).withColumn("label", F.log1p("rentals"))
-    model = _gbt(rounds=80, depth=6, rate=0.1).fit(frame.join(train.select(ID), ID, "left_semi"))
-    return frame, model
+    frame = both.withColumn("part", (~fitted).cast("int")).join(station, "station_id", "left").fillna({"station_level": glob}) \
+        .select(ID, "part", F.log1p("rentals").alias("label"), F.array(*[F.col(c).cast("double") for c in FORECAST_FEATURES]).alias("x"))
+    return boost(frame, "x", "label", [_rental_booster(depth=6)], rounds, "part", cut_by=F.col("part") == 0).filter("part = 1") \
+        .select(ID, F.greatest(F.expm1(F.col("margins")[0]), F.lit(0.0)).alias("rentals_hat"))
 
 
 def bike_demand_forecast(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -523,10 +523,7 @@ def bike_demand_forecast(spark: SparkSession, folder: str, out_path: str | None
     (a new folder of this run under the shared checkpoint folder when not given).
     """
     both = forecast_frame(spark, folder).cache()
-    train = both.filter(F.col("rentals").isNotNull())
-    frame, model = fit_forecast(both, train)
-    scored = model.transform(frame.filter(F.col("rentals").isNull())) \
-        .select(ID, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("rentals_hat"))
+    scored = forecast(both, F.col("rentals").isNotNull())
     from augur.sources.sinks import write_predictions
     write_predictions(scored, out_path or scratch_path(spark, "bike-forecast"), ID)
     return scored

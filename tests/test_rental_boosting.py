@@ -23,3 +23,10 @@ def test_refit_leaves_test_rows_out(spark, small):
     n = bikes.labelled(spark, small).count()
     assert row.n_test == n - int(0.5 * n) - int(0.25 * n) and row.test_rmse > 0
     assert jobs < 4 * 3 * max(d for d, _ in bikes.GRID)
+
+
+def test_forecast_does_not_see_the_rentals_it_predicts(spark, small):
+    both = bikes.forecast_frame(spark, small).withColumn("known", F.col("rentals").isNotNull() & ~bikes.is_holdout())
+    hidden = both.withColumn("rentals", F.when(F.col("known"), F.col("rentals")))
+    one, other = (dict(bikes.forecast(d, F.col("known"), rounds=2).collect()) for d in (both, hidden))
+    assert one == pytest.approx(other) and len(one) == both.filter("NOT known").count() and min(one.values()) >= 0
