@@ -25,6 +25,13 @@ def test_refit_leaves_test_rows_out(spark, small):
     assert jobs < 4 * 3 * max(d for d, _ in bikes.GRID)
 
 
+def test_stage_curve_ends_at_the_error_of_the_model(spark, small):
+    last = bikes.boosting_stage_curve(spark, small, rounds=4).orderBy(F.desc("round")).first()
+    scored = bikes._boosted(bikes.tree_data(spark, small), "holdout", [bikes._rental_booster()], 4)
+    errors = dict(scored.groupBy("part").agg(F.sqrt(F.avg((F.col("label") - F.col("margins")[0]) ** 2))).collect())
+    assert (last.train_rmse, last.val_rmse) == (pytest.approx(errors[0]), pytest.approx(errors[1]))
+
+
 def test_forecast_does_not_see_the_rentals_it_predicts(spark, small):
     both = bikes.forecast_frame(spark, small).withColumn("known", F.col("rentals").isNotNull() & ~bikes.is_holdout())
     hidden = both.withColumn("rentals", F.when(F.col("known"), F.col("rentals")))
