@@ -21,9 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at timestamp, logged_at timestamp"
 
 
-def rating_stream(spark: SparkSession, source: str, files_per_trigger: int = 4) -> DataFrame:
-    """The rating log as a stream of Parquet files under ``source``."""
-    return spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def rating_stream(spark: SparkSession, source: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """The rating log as a stream of Parquet files under ``source``.
+
+    A micro-batch takes files up to a size in bytes, however many they are: each
+    batch commits the whole state and writes results, which small files would
+    otherwise repeat for every few of them.
+    """
+    return spark.readStream.schema(RATING_SCHEMA).option("maxBytesPerTrigger", bytes_per_trigger).parquet(source)
 
 
 def _valid(df: DataFrame) -> DataFrame:

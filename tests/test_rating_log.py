@@ -47,3 +47,12 @@ def test_streams_keep_very_late_rows_and_count_far_repeats_once(spark, tmp_path)
     assert (stats.n_ratings, stats.mean_rating, stats.last_rated_at) == (3, 4.0, START + timedelta(days=900))
     days = streams.latest_windows(spark, f"{base}/days").agg(F.count("*"), F.sum("n")).first()
     assert tuple(days) == (3, 3)
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = [_row(user, user % 3, 1 + user % 5, user, user) for user in range(60)]
+    spark.createDataFrame(rows, COLUMNS).repartition(12).write.parquet(str(tmp_path / "source/chunk=0"))
+    query = streams.start_movie_stats(spark, f"{tmp_path}/source/*", f"{tmp_path}/state", f"{tmp_path}/stats")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
+    assert spark.read.parquet(f"{tmp_path}/stats").agg(F.sum("n_ratings")).first()[0] == 60
