@@ -56,3 +56,11 @@ def test_small_files_share_a_batch(spark, tmp_path):
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
     assert spark.read.parquet(f"{tmp_path}/stats").agg(F.sum("n_ratings")).first()[0] == 60
+
+
+def test_small_files_share_a_batch_of_window_counts(spark, tmp_path):
+    rows = [_row(user, user % 3, 1 + user % 5, user % 4, user) for user in range(60)]
+    spark.createDataFrame(rows, COLUMNS).repartition(12).write.parquet(str(tmp_path / "source/chunk=0"))
+    streams.start_window_counts(spark, f"{tmp_path}/source/*", f"{tmp_path}/state", f"{tmp_path}/days").awaitTermination()
+    days = spark.read.parquet(f"{tmp_path}/days")
+    assert days.agg(F.countDistinct("batch_id"), F.count("*"), F.sum("n")).first() == (1, 12, 60)
